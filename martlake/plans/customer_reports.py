@@ -10,8 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlake import sinks
 from martlake.operators import customers, stats
 from martlake.plans.tables import Landing
+from martlake.session import fresh_dir
 
 # Default period of the daily-statistics backfill.
 BACKFILL_FIRST_DAY = dt.date(2019, 1, 1)
@@ -73,6 +75,50 @@ def daily_customer_stats_range(
     return stats.daily_customer_stats_range(Landing(spark, root).order_facts(), first, last)
 
 
+DAILY_STATS_SCHEMA = (
+    "customer_unique_id string, date_ref date, nb_orders bigint, nb_items bigint, "
+    "spending double, freight double, avg_order_value double"
+)
+
+
+def _read_daily(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DAILY_STATS_SCHEMA).parquet(path).select(*stats.DAILY_COLUMNS)
+
+
+def store_daily_customer_stats(spark: SparkSession, root: str, path: str, day: str | dt.date | None = None) -> int:
+    """Write one day's statistics into ``path`` as that day's partition, replacing that day only."""
+    return sinks.write_partitions(daily_customer_stats(spark, root, day), path)
+
+
+def store_daily_customer_stats_range(
+    spark: SparkSession,
+    root: str,
+    path: str,
+    first: str | dt.date = BACKFILL_FIRST_DAY,
+    last: str | dt.date = BACKFILL_LAST_DAY,
+) -> int:
+    """Backfill the statistics of ``[first, last]`` into ``path``, one partition per day.
+
+    Only days in the range that have orders are rewritten; other days keep
+    their content, and rerunning a range rewrites the same rows.
+    """
+    return sinks.write_partitions(daily_customer_stats_range(spark, root, first, last), path)
+
+
+def daily_customer_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the last purchase day's statistics in a fresh table and read that day back."""
+    path = fresh_dir(spark, "daily-customer-stats")
+    store_daily_customer_stats(spark, root, path)
+    return _read_daily(spark, path)
+
+
+def daily_customer_stats_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill the default period into a fresh table and read it back."""
+    path = fresh_dir(spark, "daily-customer-stats")
+    store_daily_customer_stats_range(spark, root, path)
+    return _read_daily(spark, path)
+
+
 def customer_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
     """Each person's whole purchase history."""
     return stats.customer_lifetime_stats(Landing(spark, root).order_facts())

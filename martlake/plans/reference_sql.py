@@ -571,6 +571,10 @@ SELECT contract_name, position, field_name, field_type,
        CAST(is_primary_key AS VARCHAR) AS is_primary_key, CAST(is_date_ref AS VARCHAR) AS is_date_ref
 FROM field_contracts"""
 
+PREVIEW_ROWS = (
+    _with(_PREPARED_PURCHASES)
+    + "SELECT * FROM prepared_purchases ORDER BY order_id ASC NULLS LAST, tech_update_date ASC LIMIT 20"
+)
 PREPARE_PURCHASES = _with(_PREPARED_PURCHASES) + "SELECT * FROM prepared_purchases"
 PREPARE_ACCOUNTS = _with(_PREPARED_ACCOUNTS) + "SELECT * FROM prepared_accounts"
 PREPARE_ORDER_LINES = _with(_CHECKED_ORDER_LINES) + "SELECT * FROM prepared_order_lines"
@@ -676,6 +680,7 @@ BY_REPORT: dict[str, str] = {
     "order_status_history": ORDER_STATUS_HISTORY,
     "accounts_address_history": ACCOUNTS_ADDRESS_HISTORY,
     "normalize_types": NORMALIZE_TYPES,
+    "preview_rows": PREVIEW_ROWS,
     "prepare_purchases": PREPARE_PURCHASES,
     "prepare_accounts": PREPARE_ACCOUNTS,
     "prepare_order_lines": PREPARE_ORDER_LINES,

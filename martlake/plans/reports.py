@@ -7,6 +7,7 @@ the report as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.contracts import validate_contracts as validate_contract_table
 from martlake.operators import catalog, graph, quality, revenue, sellers
@@ -94,6 +95,17 @@ def heavy_hitter_sellers(spark: SparkSession, root: str) -> DataFrame:
     return sellers.heavy_hitter_sellers(Landing(spark, root).prepared("order_lines"))
 
 
+# Previews.
+PREVIEW_ROWS = 20
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` prepared purchases by order id (NULL last), then update time."""
+    prepared = Landing(spark, root).prepared("purchases")
+    order = [F.col("order_id").asc_nulls_last(), F.col("tech_update_date").asc()]
+    return prepared.orderBy(*order).limit(n)
+
+
 # Data quality.
 def _landed(t: Landing) -> dict[str, DataFrame]:
     return {name: t.raw(name) for name in RAW_TABLES}

@@ -24,8 +24,8 @@ REPORTS = {
     "repeat_customer_profiles": customer_reports.repeat_customer_profiles,
     "repeat_customer_count": customer_reports.repeat_customer_count,
     "repeat_person_count": customer_reports.repeat_person_count,
-    "daily_customer_stats": customer_reports.daily_customer_stats,
-    "daily_customer_stats_backfill": customer_reports.daily_customer_stats_range,
+    "daily_customer_stats": customer_reports.daily_customer_stats_job,
+    "daily_customer_stats_backfill": customer_reports.daily_customer_stats_backfill,
     "customer_lifetime_stats": customer_reports.customer_lifetime_stats,
     "rfm_scores": customer_reports.rfm_scores,
     "cohort_retention": customer_reports.cohort_retention,
@@ -46,6 +46,7 @@ REPORTS = {
     "seller_revenue_ranking": reports.seller_revenue_ranking,
     "seller_customer_reach": reports.seller_customer_reach,
     "heavy_hitter_sellers": reports.heavy_hitter_sellers,
+    "preview_rows": reports.preview_rows,
     "file_inventory": reports.file_inventory,
     "data_freshness": reports.data_freshness,
     "exact_repeat_report": reports.exact_repeat_report,
@@ -77,8 +78,9 @@ REPORTS = {
 
 # Reports whose written files are slow to list on a local disk run on the small sample only.
 SLOW = {"prepare_purchases", "purchases_for_day", "purchases_day_backfill", "purchases_latest_version",
-        "incremental_prepare_purchases", "seller_day_revenue_report", "repeat_buyers_model"}
-ORDERED = {"orders_per_person"}
+        "incremental_prepare_purchases", "seller_day_revenue_report", "repeat_buyers_model",
+        "daily_customer_stats_backfill"}
+ORDERED = {"orders_per_person", "preview_rows"}
 
 
 def _cases():
