@@ -41,7 +41,7 @@ def category_revenue(lines: DataFrame, goods: DataFrame) -> DataFrame:
     per_category = lines_with_category(lines, goods).groupBy("category").agg(
         F.count(F.lit(1)).alias("nb_lines"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
     )
-    total = lines.select(F.coalesce(F.sum("price"), F.lit(0.0))).scalar()
+    total = per_category.select(F.sum("revenue")).scalar()
     return per_category.select(
         "category", "nb_lines", "revenue", F.when(total != 0, F.col("revenue") / total).alias("share")
     )

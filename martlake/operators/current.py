@@ -57,14 +57,26 @@ def upsert_latest(
     return latest_by_key(merged, keys, order)
 
 
-def purchases_latest_version(prepared_purchases: DataFrame) -> DataFrame:
-    """Current state of each order: its row with the greatest update time."""
-    return latest_by_key(prepared_purchases, ["order_id"])
+def _kept(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        return df
+    wanted = list(dict.fromkeys([*keys, TECH_UPDATE, *columns]))
+    return df.select(*wanted)
 
 
-def accounts_latest_version(prepared_accounts: DataFrame) -> DataFrame:
-    """Current address of each account: its row with the greatest update time."""
-    return latest_by_key(prepared_accounts, ["customer_id"])
+def purchases_latest_version(prepared_purchases: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Current state of each order: its row with the greatest update time.
+
+    Rows of one order landed at the same time are identical, so a report
+    that needs only some ``columns`` can pick them before the aggregation;
+    the scan then reads only those columns.
+    """
+    return latest_by_key(_kept(prepared_purchases, ["order_id"], columns), ["order_id"])
+
+
+def accounts_latest_version(prepared_accounts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Current address of each account: its row with the greatest update time (see ``columns`` above)."""
+    return latest_by_key(_kept(prepared_accounts, ["customer_id"], columns), ["customer_id"])
 
 
 # Tie-break order for order lines landed at the same time, greatest first.

@@ -21,6 +21,17 @@ FULL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 HOUR_AFTER_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]([0-9]{1,2})([^0-9]|$)"
 
 
+# Purchase columns the delivery reports read.
+DELIVERY_COLUMNS = (
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "date_ref",
+)
+
+
 def _share(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, part / whole)
 
@@ -41,14 +52,19 @@ def monthly_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("nb_orders"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
     )
-    previous = months.select(
-        F.add_months("month", 1).alias("month"), F.col("revenue").alias("_previous_revenue")
+    # One row per month: the window runs over the aggregate, not the orders.
+    earlier = Window.orderBy("month")
+    with_previous = months.select(
+        "*",
+        F.lag("month").over(earlier).alias("_previous_month"),
+        F.lag("revenue").over(earlier).alias("_previous_revenue"),
     )
-    return months.join(previous, "month", "left").select(
+    consecutive = F.col("_previous_month") == F.add_months("month", -1)
+    return with_previous.select(
         "month",
         "nb_orders",
         "revenue",
-        F.when(F.col("_previous_revenue") != 0, F.col("revenue") / F.col("_previous_revenue") - 1).alias(
+        F.when(consecutive & (F.col("_previous_revenue") != 0), F.col("revenue") / F.col("_previous_revenue") - 1).alias(
             "revenue_change"
         ),
     )
@@ -154,7 +170,7 @@ def basket_size_distribution(orders: DataFrame, lines: DataFrame) -> DataFrame:
     counted = sizes.groupBy(F.coalesce("_n", F.lit(0)).cast("int").alias("basket_size")).agg(
         F.count(F.lit(1)).alias("nb_orders")
     )
-    total = orders.select(F.count(F.lit(1))).scalar()
+    total = counted.select(F.sum("nb_orders")).scalar()
     return counted.select("basket_size", "nb_orders", (F.col("nb_orders") / total).alias("share"))
 
 

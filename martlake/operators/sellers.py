@@ -29,7 +29,7 @@ def seller_revenue_ranking(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("nb_orders"),
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
     )
-    total = lines.select(F.coalesce(F.sum("price"), F.lit(0.0))).scalar()
+    total = per_seller.select(F.sum("revenue")).scalar()
     shared = per_seller.withColumn("share", F.when(total != 0, F.col("revenue") / total))
     return competition_rank(shared, "revenue", "seller_id").select(
         "seller_id", "nb_lines", "nb_orders", "revenue", "share", "rank"

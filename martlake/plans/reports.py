@@ -19,35 +19,37 @@ from martlake.sources.landing import RAW_TABLES
 # Revenue and fulfilment.
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return revenue.monthly_revenue(t.current_purchases(), t.current_order_lines())
+    return revenue.monthly_revenue(t.current_purchases("date_ref"), t.current_order_lines())
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.order_status_funnel(Landing(spark, root).current_purchases())
+    return revenue.order_status_funnel(Landing(spark, root).current_purchases("order_status", "date_ref"))
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return revenue.delivery_performance_by_state(t.current_purchases(), t.current_accounts())
+    return revenue.delivery_performance_by_state(t.current_purchases(*revenue.DELIVERY_COLUMNS), t.current_accounts("customer_state"))
 
 
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return revenue.freight_share_by_state(t.current_order_lines(), t.current_purchases(), t.current_accounts())
+    return revenue.freight_share_by_state(
+        t.current_order_lines(), t.current_purchases("customer_id"), t.current_accounts("customer_state")
+    )
 
 
 def hourly_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.hourly_purchase_profile(Landing(spark, root).current_purchases())
+    return revenue.hourly_purchase_profile(Landing(spark, root).current_purchases("order_purchase_timestamp", "date_ref"))
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return revenue.basket_size_distribution(t.current_purchases(), t.current_order_lines())
+    return revenue.basket_size_distribution(t.current_purchases("order_id"), t.current_order_lines())
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return revenue.approx_order_value_quantiles(t.current_purchases(), t.current_order_lines())
+    return revenue.approx_order_value_quantiles(t.current_purchases("date_ref"), t.current_order_lines())
 
 
 def approx_distinct_persons_per_month(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +90,9 @@ def seller_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return sellers.seller_customer_reach(t.current_order_lines(), t.current_purchases(), t.current_accounts())
+    return sellers.seller_customer_reach(
+        t.current_order_lines(), t.current_purchases("customer_id"), t.current_accounts("customer_unique_id", "customer_state")
+    )
 
 
 def heavy_hitter_sellers(spark: SparkSession, root: str) -> DataFrame:
@@ -150,12 +154,12 @@ def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.orders_without_lines(t.current_purchases(), t.current_order_lines())
+    return quality.orders_without_lines(t.current_purchases("order_status", "date_ref"), t.current_order_lines())
 
 
 def unmatched_purchase_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
-    return quality.unmatched_purchase_accounts(t.current_purchases(), t.raw("accounts"))
+    return quality.unmatched_purchase_accounts(t.current_purchases("customer_id"), t.raw("accounts"))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -55,14 +55,20 @@ class Landing:
         return rejected_rows(self.parsed(name), self.contract(name))
 
     # Current versions.
-    def current_purchases(self) -> DataFrame:
-        return current.purchases_latest_version(self.prepared("purchases"))
+    def current_purchases(self, *columns: str) -> DataFrame:
+        """Current orders; name ``columns`` to read only those (plus key and update time)."""
+        return current.purchases_latest_version(self.prepared("purchases"), columns)
 
-    def current_accounts(self) -> DataFrame:
-        return current.accounts_latest_version(self.prepared("accounts"))
+    def current_accounts(self, *columns: str) -> DataFrame:
+        """Current accounts; name ``columns`` to read only those (plus key and update time)."""
+        return current.accounts_latest_version(self.prepared("accounts"), columns)
 
     def current_order_lines(self) -> DataFrame:
         return current.order_lines_merge(self.prepared("order_lines"))
 
     def order_facts(self) -> DataFrame:
-        return order_facts(self.current_purchases(), self.current_order_lines(), self.current_accounts())
+        return order_facts(
+            self.current_purchases("customer_id", "order_status", "date_ref"),
+            self.current_order_lines(),
+            self.current_accounts("customer_unique_id"),
+        )
