@@ -134,18 +134,23 @@ class Contract:
         return Contract(name, tuple(fields))
 
 
-def load_contract(field_contracts: DataFrame, name: str) -> Contract:
-    """Read one contract's field rows (a few dozen at most) in position order."""
+def load_contracts(field_contracts: DataFrame, names: list[str]) -> dict[str, Contract]:
+    """Read the field rows of the named contracts (a few dozen rows each) in one job."""
     rows = (
-        field_contracts.filter(F.col("contract_name") == name)
-        .select("position", "field_name", "field_type", "is_primary_key", "is_date_ref")
-        .orderBy("position")
+        field_contracts.filter(F.col("contract_name").isin(*names))
+        .select("contract_name", "position", "field_name", "field_type", "is_primary_key", "is_date_ref")
+        .orderBy("contract_name", "position")
         .collect()
     )
-    fields = tuple(
-        Field(r.field_name, r.field_type, bool(r.is_primary_key), bool(r.is_date_ref)) for r in rows
-    )
-    return Contract(name, fields)
+    fields: dict[str, list[Field]] = {name: [] for name in names}
+    for r in rows:
+        fields[r.contract_name].append(Field(r.field_name, r.field_type, bool(r.is_primary_key), bool(r.is_date_ref)))
+    return {name: Contract(name, tuple(found)) for name, found in fields.items()}
+
+
+def load_contract(field_contracts: DataFrame, name: str) -> Contract:
+    """Read one contract's field rows in position order."""
+    return load_contracts(field_contracts, [name])[name]
 
 
 def _known_type(col: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.current import ORDER_LINE_TIE_BREAK
+from martlake.operators.prepare import DATE_REF, TECH_UPDATE
 from martlake.plans.current_tables import CurrentTable, current_table_for, load_new_files, prepared_schema
 from martlake.plans.tables import Landing
 from martlake.session import fresh_dir
@@ -20,12 +21,15 @@ from martlake.sources.landing import FILE_TIME
 INCREMENTAL_CUTOFF = dt.datetime(2021, 1, 1, tzinfo=dt.UTC)
 
 
-def _merge_all(spark: SparkSession, root: str, table: str, keys: list[str], order=None) -> DataFrame:
+def _merge_all(
+    spark: SparkSession, root: str, table: str, keys: list[str], order: tuple[str, ...] = (TECH_UPDATE,)
+) -> DataFrame:
     landing = Landing(spark, root)
     contract = landing.contract(table)
-    target = current_table_for(spark, fresh_dir(spark, f"current-{table}"), contract, keys)
-    if order is not None:
-        target = CurrentTable(spark, target.path, keys, prepared_schema(contract), order, target.partition_column)
+    partition = DATE_REF if contract.date_ref_field else None
+    target = CurrentTable(
+        spark, fresh_dir(spark, f"current-{table}"), keys, prepared_schema(contract), order, partition
+    )
     rows = landing.prepared(table)
     if table == "order_lines":
         rows = rows.filter(F.col("order_item_id").isNotNull())
@@ -48,11 +52,6 @@ def order_lines_merge(spark: SparkSession, root: str) -> DataFrame:
     return _merge_all(spark, root, "order_lines", ["order_id", "order_item_id"], ORDER_LINE_TIE_BREAK)
 
 
-def incremental_prepare(spark: SparkSession, landed: DataFrame, table: CurrentTable, contract) -> int:
-    """Bring ``table`` up to date from the landed files it has not loaded yet."""
-    return load_new_files(table, landed, contract)
-
-
 def incremental_prepare_purchases(
     spark: SparkSession, root: str, cutoff: dt.datetime = INCREMENTAL_CUTOFF
 ) -> DataFrame:

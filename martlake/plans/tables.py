@@ -12,11 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.contracts import Contract, load_contract
+from martlake.contracts import Contract, load_contracts
 from martlake.operators import current
 from martlake.operators.orders import order_facts
 from martlake.operators.prepare import parse_landed, rejected_rows, valid_rows
-from martlake.sources.landing import read_landed, read_table
+from martlake.sources.landing import RAW_TABLES, read_landed, read_table
 
 CONTRACTS_TABLE = "field_contracts"
 MODELS_TABLE = "model_steps"
@@ -40,10 +40,14 @@ class Landing:
         return read_table(self.spark, self.root, MODELS_TABLE)
 
     def contract(self, name: str) -> Contract:
-        """The validated contract of a table; raises ContractError if it is broken."""
+        """The validated contract of a table; raises ContractError if it is broken.
+
+        The contracts of the four raw tables are read together on first use.
+        """
         if name not in self._contracts:
-            self._contracts[name] = load_contract(self.field_contracts, name).validate()
-        return self._contracts[name]
+            wanted = sorted({name, *RAW_TABLES})
+            self._contracts.update(load_contracts(self.field_contracts, wanted))
+        return self._contracts[name].validate()
 
     def parsed(self, name: str) -> DataFrame:
         return parse_landed(self.raw(name), self.contract(name))
