@@ -16,11 +16,20 @@ from martlake.contracts import Contract, load_contracts
 from martlake.operators import current
 from martlake.operators.orders import order_facts
 from martlake.operators.prepare import parse_landed, rejected_rows, valid_rows
-from martlake.sources.landing import RAW_TABLES, read_landed, read_table
+from martlake.sources.landing import RAW_TABLES, read_landed, table_path
 
 CONTRACTS_TABLE = "field_contracts"
 MODELS_TABLE = "model_steps"
 
+# The fixed formats of the two configuration tables.
+CONTRACTS_SCHEMA = (
+    "contract_name string, position int, field_name string, field_type string, "
+    "is_primary_key boolean, is_date_ref boolean"
+)
+MODELS_SCHEMA = (
+    "model_name string, step_no int, step_name string, step_type string, request string, sources array<string>"
+)
+
 
 class Landing:
     def __init__(self, spark: SparkSession, root: str):
@@ -33,11 +42,11 @@ class Landing:
 
     @cached_property
     def field_contracts(self) -> DataFrame:
-        return read_table(self.spark, self.root, CONTRACTS_TABLE)
+        return self.spark.read.schema(CONTRACTS_SCHEMA).parquet(table_path(self.root, CONTRACTS_TABLE))
 
     @cached_property
     def model_steps(self) -> DataFrame:
-        return read_table(self.spark, self.root, MODELS_TABLE)
+        return self.spark.read.schema(MODELS_SCHEMA).parquet(table_path(self.root, MODELS_TABLE))
 
     def contract(self, name: str) -> Contract:
         """The validated contract of a table; raises ContractError if it is broken.
