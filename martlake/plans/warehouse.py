@@ -8,7 +8,8 @@ reported step; ``main`` exits non-zero when anything failed.
 
 Run it with::
 
-    spark-submit -m martlake.plans.warehouse <landing folder> <warehouse folder>
+    spark-submit --py-files martlake.zip martlake/plans/warehouse.py <landing folder> <warehouse folder>
+    python -m martlake.plans.warehouse <landing folder> <warehouse folder>
 """
 
 from __future__ import annotations
