@@ -46,17 +46,24 @@ def data_freshness(landed: Mapping[str, DataFrame], prepared_purchases: DataFram
 
 
 def exact_repeat_report(landed: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw table: rows, distinct rows over all columns, and rows landed more than once."""
+    """Per raw table: rows, distinct rows over all columns, and rows landed more than once.
+
+    One grouped aggregation over all columns (NULLs equal) per table gives
+    both counts in a single pass, combined map-side.
+    """
     parts = []
     for name, df in landed.items():
-        rows = df.select(F.count(F.lit(1))).scalar()
-        distinct = df.distinct().select(F.count(F.lit(1)).alias("nb_distinct_rows"))
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        totals = copies.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("nb_rows"),
+            F.count(F.lit(1)).alias("nb_distinct_rows"),
+        )
         parts.append(
-            distinct.select(
+            totals.select(
                 F.lit(name).alias("table_name"),
-                F.lit(rows).alias("nb_rows"),
+                "nb_rows",
                 "nb_distinct_rows",
-                (F.lit(rows) - F.col("nb_distinct_rows")).alias("repeated_rows"),
+                (F.col("nb_rows") - F.col("nb_distinct_rows")).alias("repeated_rows"),
             )
         )
     return _union_all(parts)
