@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.text import clean_state
+from martlake.operators.revenue import delivered_orders
 from martlake.operators.ranking import POSITION, global_position
 
 
@@ -61,3 +62,18 @@ def heavy_hitter_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame
     total = counts.select(F.sum("_n")).scalar()
     shares = counts.select("seller_id", (F.col("_n") / total).alias("est_share"))
     return shares.filter(F.col("seller_id").isNotNull() & (F.col("est_share") >= min_share))
+
+
+def seller_delivery_performance(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered orders, mean delivery days and late share of each seller's orders.
+
+    An order counts once for each seller with a line in it; orders qualify as
+    in the per-state delivery report (delivered, with well-written times).
+    """
+    delivered = delivered_orders(orders).select("order_id", "delivery_days", "is_late")
+    sold = lines.select("seller_id", "order_id").distinct()
+    return sold.join(delivered, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("nb_orders"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        F.avg(F.col("is_late").cast("double")).alias("late_share"),
+    )

@@ -394,6 +394,16 @@ JOIN current_accounts a ON a.customer_id = o.customer_id
 GROUP BY l.seller_id"""
 )
 
+SELLER_DELIVERY_PERFORMANCE = (
+    _with(*_ALL, _DELIVERED)
+    + """,
+sold AS (SELECT DISTINCT seller_id, order_id FROM current_order_lines)
+SELECT s.seller_id, count(*) AS nb_orders, avg(d.delivery_days) AS avg_delivery_days,
+       avg(CASE WHEN d.is_late THEN 1.0 ELSE 0.0 END) AS late_share
+FROM sold s JOIN delivered d ON d.order_id = s.order_id
+GROUP BY s.seller_id"""
+)
+
 HEAVY_HITTER_SELLERS = (
     _with(*_BASE)
     + """
@@ -665,6 +675,7 @@ BY_REPORT: dict[str, str] = {
     "co_purchased_products": CO_PURCHASED_PRODUCTS,
     "seller_revenue_ranking": SELLER_REVENUE_RANKING,
     "seller_customer_reach": SELLER_CUSTOMER_REACH,
+    "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE,
     "heavy_hitter_sellers": HEAVY_HITTER_SELLERS,
     "file_inventory": FILE_INVENTORY,
     "data_freshness": DATA_FRESHNESS,

@@ -95,6 +95,13 @@ def seller_customer_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    t = Landing(spark, root)
+    return sellers.seller_delivery_performance(
+        t.current_order_lines(), t.current_purchases(*revenue.DELIVERY_COLUMNS)
+    )
+
+
 def heavy_hitter_sellers(spark: SparkSession, root: str) -> DataFrame:
     return sellers.heavy_hitter_sellers(Landing(spark, root).prepared("order_lines"))
 

@@ -45,6 +45,7 @@ REPORTS = {
     "co_purchased_products": reports.co_purchased_products,
     "seller_revenue_ranking": reports.seller_revenue_ranking,
     "seller_customer_reach": reports.seller_customer_reach,
+    "seller_delivery_performance": reports.seller_delivery_performance,
     "heavy_hitter_sellers": reports.heavy_hitter_sellers,
     "preview_rows": reports.preview_rows,
     "file_inventory": reports.file_inventory,
