@@ -1,13 +1,9 @@
-"""Connected components of the bought-together product graph.
+"""Connected components, and those of the bought-together product graph.
 
 Products are nodes; two products are joined when they appear in the same
 order. Each order is linked as a star, every product to the order's least
 product, which connects the same components with one edge per line instead
-of one per pair. Components are found by min-label propagation with pointer
-jumping: each round every node takes the least label among itself and its
-neighbours, then the label of its label. Rounds stop when no label changes;
-the number of rounds grows with the logarithm of the component diameter.
-The label table is checkpointed every round to keep the plan short.
+of one per pair.
 """
 
 from __future__ import annotations
@@ -15,62 +11,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.session import shared_dir
+from martlake.session import stored
 
 
 def star_edges(lines: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst), each product of an order to the order's least product."""
+    """Edges (src, dst), each product of an order to the order's least product."""
     baskets = lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     hubs = baskets.groupBy("order_id").agg(F.min("product_id").alias("hub"))
     linked = baskets.join(hubs, "order_id").filter(F.col("product_id") != F.col("hub"))
-    one_way = linked.select(F.col("product_id").alias("src"), F.col("hub").alias("dst")).distinct()
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return linked.select(F.col("product_id").alias("src"), F.col("hub").alias("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node``, ``component`` = the least node reachable from it.
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round: hang larger neighbours, then smaller ones, on the least node that each node knows.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` in
-    both directions.
+    ``edges`` has ``node`` > ``least``; so has the result.
     """
-    shared_dir(nodes.sparkSession)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("_nbr"))
-        )
-        spread = labels.join(from_neighbours, F.col("node") == F.col("src"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nbr"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    ends = edges.unionByName(edges.select(F.col("least").alias("node"), F.col("node").alias("least")))
+    known = ends.groupBy("node").agg(F.min("least").alias("_min"))
+    larger = (
+        ends.join(known, "node")
+        .filter(F.col("least") > F.col("node"))
+        .select(F.col("least").alias("node"), F.least("_min", "node").alias("least"))
+        .distinct()
+    )
+    known = larger.groupBy("node").agg(F.min("least").alias("_min"))
+    smaller = (
+        larger.join(known, "node")
+        .filter(F.col("least") != F.col("_min"))
+        .select(F.col("least").alias("node"), F.col("_min").alias("least"))
+    )
+    return smaller.unionByName(known.withColumnRenamed("_min", "least")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` = the least node reachable from it, for every node with an edge to another one.
+
+    ``edges`` has ``src`` and ``dst``, in any direction and number. Large and
+    small stars alternate: every round links each node to the least node it
+    knows of and hands that knowledge to its neighbours, so the rounds grow
+    with the logarithm of the longest path, not with its length. No step
+    gathers a node's neighbours; it only takes their minimum. Each round is
+    stored, which keeps plans short.
+    """
+    linked = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("least")
+    )
+    current = stored(linked.distinct(), "components")
+    before = None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "least").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            return current.withColumnRenamed("least", "component")
+        before = state
+        current = stored(_stars(current), "components")
 
 
 def product_copurchase_components(lines: DataFrame) -> DataFrame:
     """Each product with its component's least product and the component's size."""
-    nodes = lines.filter(F.col("product_id").isNotNull()).select(F.col("product_id").alias("node")).distinct()
-    components = connected_components(nodes, star_edges(lines))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component").select(
-        F.col("node").alias("product_id"), F.col("component").alias("component_id"), "component_size"
+    products = lines.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
+    found = connected_components(star_edges(lines)).withColumnRenamed("node", "product_id")
+    members = products.join(found, "product_id", "left").select(
+        "product_id", F.coalesce("component", "product_id").alias("component_id")
     )
+    sizes = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component_id").select("product_id", "component_id", "component_size")
