@@ -14,7 +14,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import decontamination, languages, licenses, near_duplicates, packing, quality, sharding, warc
+from martlake.llm import (
+    decontamination,
+    fingerprints,
+    language_model,
+    languages,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    warc,
+)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -99,3 +110,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     index = warc.write_archives(pages)
     records = warc.read_records(spark, index, pages.schema["page_id"].dataType.simpleString())
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike documents are by them."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a word model of the corpus."""
+    docs = table(spark, folder, "documents")
+    held_out = fold("doc_id", 10) == 0
+    scores = language_model.score_documents(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
