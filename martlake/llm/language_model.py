@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from martlake.llm.elias_fano import EliasFano, Levels
 from martlake.llm.shingles import LOWER, WordHashes, mix
 
-BLOCK_BYTES = 20 << 20
+#: Text in a block; a worker needs about twenty times as much memory.
+BLOCK_BYTES = 8 << 20
 BACKOFF = 3.0
 GROWTH = 0.9
 #: Added to every count of a word.
