@@ -148,7 +148,8 @@ def _verified_links(docs: DataFrame, groups: DataFrame, shingle_words: int, perc
     half = TILE_ROWS // 2
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / half).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    texts = docs.join(members, F.col("_key") == F.col("node")).select(
+    # The members grow with the documents, so they are joined in the same way, by a shuffle, at every size.
+    texts = docs.join(members.hint("merge"), F.col("_key") == F.col("node")).select(
         "node", "component", "blocks", "block", _shingles(F.col("_text"), shingle_words).alias("set")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
