@@ -189,13 +189,18 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
     score 0. Ties go to the language first in the alphabet.
     """
     names = model.languages
+    span = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("letters", pa.int32())])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))])
 
     @F.arrow_udf("lang: string, score: double, spans: array<struct<lang: string, first_word: int, letters: int>>")
     def identify(column: pa.Array) -> pa.Array:
         found = []
-        for chunk in chunks([t or "" for t in column.to_pylist()], LABELLED_CHARS):
+        texts = [t or "" for t in column.to_pylist()]
+        if not names:
+            return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []} for _ in texts], kind)
+        for chunk in chunks(texts, LABELLED_CHARS):
             for one, spans in zip(chunk, label_spans(chunk, model, switching_penalty), strict=True):
-                if not names or not any(map(str.isalpha, one)):
+                if not any(map(str.isalpha, one)):
                     found.append({"lang": UNDETERMINED, "score": 0.0, "spans": []})
                     continue
                 if not spans:
@@ -210,7 +215,6 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
                         "spans": [{"lang": names[n], "first_word": w, "letters": size} for n, w, size in spans],
                     }
                 )
-        span = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("letters", pa.int32())])
-        return pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
+        return pa.array(found, kind)
 
     return identify(text)
