@@ -65,7 +65,7 @@ def product_rank_in_category(lines: DataFrame, goods: DataFrame, top: int = 5) -
 
 def unusable_measure(text: Column) -> Column:
     """NULL, empty, not a whole number of digits, or '0'."""
-    return text.isNull() | ~text.rlike(r"^[0-9]+$") | (text == "0")
+    return text.isNull() | ~text.rlike(r"^[0-9]+\z") | (text == "0")
 
 
 def goods_missing_details(goods: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _stars(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` = the least node reachable from it, for every node with an edge to another one.
+    """``node``, ``component`` = the least node reachable from it, for every node but the least ones themselves.
 
     ``edges`` has ``src`` and ``dst``, in any direction and number. Large and
     small stars alternate: every round links each node to the least node it

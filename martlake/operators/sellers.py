@@ -60,8 +60,10 @@ def heavy_hitter_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame
     """
     counts = lines.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
-    shares = counts.select("seller_id", (F.col("_n") / total).alias("est_share"))
-    return shares.filter(F.col("seller_id").isNotNull() & (F.col("est_share") >= min_share))
+    # Lines without a seller count in the total only. A filter on seller_id would
+    # reach just one of the two uses of the counts, and the lines be read twice.
+    share = F.when(F.col("seller_id").isNotNull(), F.col("_n") / total)
+    return counts.select("seller_id", share.alias("est_share")).filter(F.col("est_share") >= min_share)
 
 
 def seller_delivery_performance(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -86,9 +86,6 @@ class CurrentTable:
         """Landed files already merged: (source_file, file_modified_at)."""
         return self.commits().filter(F.col(SOURCE_FILE).isNotNull()).select(SOURCE_FILE, FILE_TIME).distinct()
 
-    def committed_batch(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def merge(self, rows: DataFrame, files: DataFrame | None = None, batch_id: int | None = None) -> int:
         """Upsert ``rows`` and commit, recording ``files`` (source_file, file_modified_at)."""
         seq, _ = self._last_commit()
