@@ -65,9 +65,14 @@ def parses_as(text: Column, type_name: str) -> Column:
     return text.isNull() | parse_as(text, type_name).isNotNull()
 
 
+def decimal_or_null(text: Column) -> Column:
+    """A '.' decimal read as double; any other text as NULL."""
+    return _decimal(text, "double")
+
+
 def decimal_or_zero(text: Column) -> Column:
     """A '.' decimal read as double; any other text, and NULL, as 0."""
-    return F.coalesce(_decimal(text, "double"), F.lit(0.0))
+    return F.coalesce(decimal_or_null(text), F.lit(0.0))
 
 
 def date_prefix(text: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake import sinks
 from martlake.operators import customers, stats
@@ -62,7 +63,10 @@ def repeat_person_count(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_customer_stats(spark: SparkSession, root: str, day: str | dt.date | None = None) -> DataFrame:
     """Each buyer's statistics for one day, by default the last purchase day."""
-    return stats.daily_customer_stats(Landing(spark, root).order_facts(), day)
+    t = Landing(spark, root)
+    if day is None:  # the last day of all orders, with a known person or not
+        day = stats.last_purchase_day(t.current_purchases("date_ref"))
+    return stats.daily_customer_stats(t.order_facts(), day)
 
 
 def daily_customer_stats_range(
@@ -87,7 +91,11 @@ def _read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def store_daily_customer_stats(spark: SparkSession, root: str, path: str, day: str | dt.date | None = None) -> int:
     """Write one day's statistics into ``path`` as that day's partition, replacing that day only."""
-    return sinks.write_partitions(daily_customer_stats(spark, root, day), path)
+    if day is None:
+        day = Landing(spark, root).current_purchases("date_ref").agg(F.max("date_ref")).first()[0]
+        if day is None:  # no dated order at all
+            return sinks.write_partitions(daily_customer_stats(spark, root), path)
+    return store_daily_customer_stats_range(spark, root, path, day, day)
 
 
 def store_daily_customer_stats_range(
@@ -99,10 +107,11 @@ def store_daily_customer_stats_range(
 ) -> int:
     """Backfill the statistics of ``[first, last]`` into ``path``, one partition per day.
 
-    Only days in the range that have orders are rewritten; other days keep
-    their content, and rerunning a range rewrites the same rows.
+    The range is replaced whole: a day that lost its orders is emptied. Days
+    outside it keep their content, and rerunning a range gives the same rows.
     """
-    return sinks.write_partitions(daily_customer_stats_range(spark, root, first, last), path)
+    first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (first, last))
+    return sinks.write_day_range(daily_customer_stats_range(spark, root, first, last), path, first, last)
 
 
 def daily_customer_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -118,12 +118,12 @@ def purchases_for_day(spark: SparkSession, root: str, day: dt.date = DAY_DEFAULT
 
 
 def rebuild_days(landed: DataFrame, contract: Contract, warehouse: str, first: dt.date, last: dt.date) -> int:
-    """Re-prepare the rows of days ``[first, last]`` and overwrite only those day partitions."""
+    """Re-prepare the rows of days ``[first, last]`` and replace exactly these days, emptied ones too."""
     if contract.date_ref_field is None:
         raise ValueError(f"contract {contract.name} has no date reference to rebuild by")
     parsed = parse_landed(landed, contract)
     in_range = valid_rows(parsed, contract).filter(F.col(DATE_REF).between(F.lit(first), F.lit(last)))
-    return sinks.write_partitions(in_range, prepared_path(warehouse, contract.name))
+    return sinks.write_day_range(in_range, prepared_path(warehouse, contract.name), first, last)
 
 
 def purchases_day_backfill(

@@ -135,7 +135,7 @@ daily AS (
 
 DAILY_CUSTOMER_STATS = (
     _with(*_ALL, _FACTS, _DAILY)
-    + "SELECT * FROM daily WHERE date_ref = (SELECT max(date_ref) FROM order_facts)"
+    + "SELECT * FROM daily WHERE date_ref = (SELECT max(date_ref) FROM current_purchases)"
 )
 DAILY_CUSTOMER_STATS_BACKFILL = (
     _with(*_ALL, _FACTS, _DAILY) + "SELECT * FROM daily WHERE date_ref BETWEEN DATE '2019-01-01' AND DATE '2021-12-31'"
@@ -645,6 +645,89 @@ SELECT model_name, any_value(sources) AS sources, CAST(count(*) AS INTEGER) AS n
        bool_and(step_type IN ('TMP', 'FINAL')) AND count(DISTINCT step_no) = count(*) AS valid
 FROM model_steps GROUP BY model_name"""
 
+_SALES_FACTS = f"""
+sales_facts AS (
+  SELECT l.order_id, l.order_item_id, o.date_ref,
+         lower(regexp_replace(o.order_status, '^\\s+|\\s+$', '', 'g')) AS order_status, a.customer_unique_id,
+         upper(regexp_replace(a.customer_state, '^\\s+|\\s+$', '', 'g')) AS customer_state,
+         l.seller_id, l.product_id, l.category, l.price,
+         CASE WHEN regexp_full_match(l.freight_value, '{_DECIMAL}') THEN TRY_CAST(l.freight_value AS DOUBLE) END AS freight
+  FROM lines_with_category l
+  LEFT JOIN current_purchases o ON o.order_id = l.order_id
+  LEFT JOIN current_accounts a ON a.customer_id = o.customer_id)"""
+
+SALES_FACTS = _with(*_ALL, _CATEGORIES, _SALES_FACTS) + "SELECT * FROM sales_facts"
+
+SALES_CUBE = (
+    _with(*_ALL, _CATEGORIES, _SALES_FACTS)
+    + """,
+monthly AS (SELECT *, date_trunc('month', date_ref)::DATE AS month FROM sales_facts)
+SELECT month, customer_state, category, grouping(month) = 1 AS all_months, grouping(customer_state) = 1 AS all_states,
+       grouping(category) = 1 AS all_categories, count(DISTINCT order_id) AS nb_orders, count(*) AS nb_lines,
+       coalesce(sum(price), 0) AS revenue
+FROM monthly GROUP BY CUBE (month, customer_state, category)"""
+)
+
+REVENUE_RESTATEMENTS = (
+    _with(*_ALL)
+    + """,
+months AS (
+  SELECT DISTINCT date_trunc('month', date_ref)::DATE AS month,
+         date_trunc('month', date_ref) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS closing
+  FROM prepared_purchases WHERE date_ref IS NOT NULL),
+known_orders AS (
+  SELECT m.month, p.order_id, p.date_ref
+  FROM months m JOIN prepared_purchases p ON p.tech_update_date::TIMESTAMP < m.closing
+  QUALIFY row_number() OVER (PARTITION BY m.month, p.order_id ORDER BY p.tech_update_date DESC, p.date_ref DESC) = 1),
+known_lines AS (
+  SELECT m.month, l.order_id, l.price
+  FROM months m JOIN prepared_order_lines l ON l.tech_update_date::TIMESTAMP < m.closing AND l.order_item_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m.month, l.order_id, l.order_item_id
+                             ORDER BY l.tech_update_date DESC, l.price DESC NULLS LAST) = 1),
+known_values AS (SELECT month, order_id, sum(price) AS value FROM known_lines GROUP BY ALL),
+closed AS (
+  SELECT o.month, count(*) AS orders, coalesce(sum(v.value), 0) AS revenue
+  FROM known_orders o LEFT JOIN known_values v ON v.month = o.month AND v.order_id = o.order_id
+  WHERE date_trunc('month', o.date_ref) = o.month GROUP BY o.month),
+current_values AS (SELECT order_id, sum(price) AS value FROM current_order_lines GROUP BY order_id),
+today AS (
+  SELECT date_trunc('month', o.date_ref)::DATE AS month, count(*) AS orders, coalesce(sum(v.value), 0) AS revenue
+  FROM current_purchases o LEFT JOIN current_values v USING (order_id) WHERE o.date_ref IS NOT NULL GROUP BY 1)
+SELECT month, coalesce(c.orders, 0) AS closed_orders, coalesce(c.revenue, 0) AS closed_revenue,
+       coalesce(t.orders, 0) AS current_orders, coalesce(t.revenue, 0) AS current_revenue
+FROM closed c FULL JOIN today t USING (month)"""
+)
+
+_FIRST_ORDERS = """
+first_orders AS (
+  SELECT * FROM dated
+  QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY date_ref, order_id) = 1)"""
+
+CATEGORY_REPEAT_RATE = (
+    _with(*_ALL, _FACTS, _COHORTS, _FIRST_ORDERS, _CATEGORIES)
+    + """,
+judged AS (
+  SELECT f.order_id, EXISTS (
+    SELECT 1 FROM dated d WHERE d.customer_unique_id = f.customer_unique_id
+    AND d.date_ref > f.date_ref AND d.date_ref <= f.date_ref + 180) AS repeated
+  FROM first_orders f)
+SELECT category, count(*) AS first_orders, count(*) FILTER (WHERE repeated) AS repeated_orders,
+       count(*) FILTER (WHERE repeated) / count(*) AS repeat_rate
+FROM judged JOIN (SELECT DISTINCT order_id, category FROM lines_with_category) USING (order_id) GROUP BY category"""
+)
+
+REPEAT_BUYERS_BY_ZIP_REGION = (
+    _with(*_ALL, _FACTS, _COHORTS, _FIRST_ORDERS)
+    + """,
+regions AS (
+  SELECT f.customer_unique_id, regexp_replace(a.customer_zip_code_prefix, '^\\s+|\\s+$', '', 'g') AS prefix
+  FROM first_orders f JOIN current_accounts a USING (customer_id))
+SELECT CASE WHEN regexp_full_match(prefix, '[0-9]{1,5}') THEN left(lpad(prefix, 5, '0'), 2) END AS zip_region,
+       count(*) AS nb_buyers, count(*) FILTER (WHERE n_orders >= 2) AS repeaters,
+       count(*) FILTER (WHERE n_orders >= 2) / count(*) AS repeat_rate
+FROM regions JOIN cohorts USING (customer_unique_id) GROUP BY 1"""
+)
+
 # Report name -> reference SQL.
 BY_REPORT: dict[str, str] = {
     "orders_with_person": ORDERS_WITH_PERSON,
@@ -677,6 +760,11 @@ BY_REPORT: dict[str, str] = {
     "seller_customer_reach": SELLER_CUSTOMER_REACH,
     "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE,
     "heavy_hitter_sellers": HEAVY_HITTER_SELLERS,
+    "sales_facts": SALES_FACTS,
+    "sales_cube": SALES_CUBE,
+    "revenue_restatements": REVENUE_RESTATEMENTS,
+    "category_repeat_rate": CATEGORY_REPEAT_RATE,
+    "repeat_buyers_by_zip_region": REPEAT_BUYERS_BY_ZIP_REGION,
     "file_inventory": FILE_INVENTORY,
     "data_freshness": DATA_FRESHNESS,
     "exact_repeat_report": EXACT_REPEAT_REPORT,

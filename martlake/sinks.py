@@ -6,6 +6,10 @@ reporting what was written costs no second pass over the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +23,11 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0))
+    """The rows counted by a write that has succeeded."""
+    try:
+        return int(obs.get.get("rows", 0))
+    except Py4JJavaError:  # Spark saw beforehand that there are no rows, and took the counting out of the plan
+        return 0
 
 
 def write_prepared(df: DataFrame, path: str, partition_column: str | None = DATE_REF) -> int:
@@ -43,6 +51,32 @@ def write_prepared(df: DataFrame, path: str, partition_column: str | None = DATE
     return _rows(obs)
 
 
+def _day_files(df: DataFrame, path: str, first: dt.date, last: dt.date, day: str) -> dict[dt.date, str]:
+    """For each stored day of a range, the name of one of its files. Reads no data columns."""
+    try:
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException:  # no table yet
+        return {}
+    in_range = table.filter(F.col(day).between(F.lit(first), F.lit(last)))
+    return dict(in_range.groupBy(day).agg(F.max("_metadata.file_name")).toLocalIterator())
+
+
+def write_day_range(df: DataFrame, path: str, first: dt.date, last: dt.date, partition_column: str = DATE_REF) -> int:
+    """Replace the days ``[first, last]`` of a stored table by the rows of ``df``; return the rows written.
+
+    ``df`` holds rows of these days only. A stored day that has none in
+    ``df`` is emptied; days outside the range stay as they are.
+    """
+    before = _day_files(df, path, first, last, partition_column)
+    rows = write_partitions(df, path, partition_column)
+    after = _day_files(df, path, first, last, partition_column) if before else {}
+    empty = df.drop(partition_column).limit(0)
+    for day, file in before.items():
+        if after.get(day) == file:  # not rewritten, so it has no rows any more
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_column}={day}")
+    return rows
+
+
 def write_partitions(df: DataFrame, path: str, partition_column: str = DATE_REF) -> int:
     """Overwrite only the partitions present in ``df``; return the rows written."""
     observed, obs = _observed(df, "partitions")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from martlake.contracts import ContractError
-from martlake.plans import customer_reports, merge_jobs, prepare_jobs, reports, warehouse
+from martlake.plans import customer_reports, merge_jobs, prepare_jobs, reports, sales_reports, warehouse
 from martlake.plans.reference_sql import BY_REPORT
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -47,6 +47,11 @@ REPORTS = {
     "seller_customer_reach": reports.seller_customer_reach,
     "seller_delivery_performance": reports.seller_delivery_performance,
     "heavy_hitter_sellers": reports.heavy_hitter_sellers,
+    "sales_facts": sales_reports.sales_facts,
+    "sales_cube": sales_reports.sales_cube,
+    "revenue_restatements": sales_reports.revenue_restatements,
+    "category_repeat_rate": sales_reports.category_repeat_rate,
+    "repeat_buyers_by_zip_region": sales_reports.repeat_buyers_by_zip_region,
     "preview_rows": reports.preview_rows,
     "file_inventory": reports.file_inventory,
     "data_freshness": reports.data_freshness,
@@ -80,7 +85,7 @@ REPORTS = {
 # Reports whose written files are slow to list on a local disk run on the small sample only.
 SLOW = {"prepare_purchases", "purchases_for_day", "purchases_day_backfill", "purchases_latest_version",
         "incremental_prepare_purchases", "seller_day_revenue_report", "repeat_buyers_model",
-        "daily_customer_stats_backfill"}
+        "daily_customer_stats_backfill", "sales_facts"}
 ORDERED = {"orders_per_person", "preview_rows"}
 
 
