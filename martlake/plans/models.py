@@ -36,6 +36,7 @@ class Step:
     name: str
     step_type: str
     request: str
+    number: int | None = None
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,6 @@ class Model:
         bad = self.invalid_steps()
         if bad:
             raise ModelError(f"model {self.name}: step types must be TMP or FINAL, got {[s.step_type for s in bad]}")
-        names = [s.name for s in self.steps]
-        if len(set(names)) != len(names):
-            raise ModelError(f"model {self.name}: step names repeat")
         return self
 
 
@@ -93,7 +91,7 @@ def load_models(model_steps: DataFrame) -> list[Model]:
         Model(
             name,
             tuple(steps[0].sources or ()),
-            tuple(Step(s.step_name, s.step_type, s.request) for s in steps),
+            tuple(Step(s.step_name, s.step_type, s.request, s.step_no) for s in steps),
         )
         for name, steps in grouped.items()
     ]
@@ -123,7 +121,7 @@ def read_model_json(spark: SparkSession, name: str, steps_path: str, sources_pat
     return Model(
         name,
         tuple(s.source_name for s in sources),
-        tuple(Step(s.table_name, s.table_type, s.request) for s in steps),
+        tuple(Step(s.table_name, s.table_type, s.request, i) for i, s in enumerate(steps, 1)),
     )
 
 
@@ -138,11 +136,15 @@ def run_model(
     model: Model,
     sources: Mapping[str, DataFrame],
     export_dir: str | None = None,
+    run: ModelRun | None = None,
 ) -> ModelRun:
     """Run a model's steps in order over ``sources``; export FINAL steps under ``export_dir``.
 
     Returns the DataFrame of every step (their plans are resolved, so they
-    stay usable after the views are dropped) and the rows of each export.
+    stay usable after the views are dropped) and the rows of each export. A
+    step that reuses a name replaces that view for the steps after it. A
+    ``run`` that is passed in is filled step by step, so after a failure it
+    tells which steps were done.
     """
     model.check()
     missing = [s for s in model.sources if s not in sources]
@@ -150,7 +152,7 @@ def run_model(
         raise ModelError(f"model {model.name}: sources {missing} not given")
     names = list(dict.fromkeys([*model.sources, *(s.name for s in model.steps)]))
     shadowed = {n: _existing_view(spark, n) for n in names}
-    run = ModelRun(model.name)
+    run = ModelRun(model.name) if run is None else run
     try:
         for name in model.sources:
             sources[name].createOrReplaceTempView(name)

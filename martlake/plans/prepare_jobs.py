@@ -2,8 +2,9 @@
 
 Zone layout below a warehouse folder::
 
-    prepared/<table>/        Parquet; by ``date_ref=`` day when the contract flags a date
-    error/<table>/           CSV with a header; replaced on every run, even when empty
+    prepared/<table>/snapshots/<id>/   Parquet; by ``date_ref=`` day when the contract flags a date
+    prepared/<table>/commits/          which snapshot is the table; written once that one is whole
+    error/<table>/                     CSV with a header; replaced on every run, even when empty
 
 The contract is checked before anything is read. The split into valid and
 rejected rows depends only on each row; when the landed rows come from CSV
@@ -54,7 +55,7 @@ def prepare_table(landed: DataFrame, contract: Contract, warehouse: str, table:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = sinks.write_quarantine(rejected_rows(parsed, contract), quarantine_path(warehouse, table))
-        valid = sinks.write_prepared(valid_rows(parsed, contract), prepared_path(warehouse, table))
+        valid = sinks.write_snapshot(valid_rows(parsed, contract), prepared_path(warehouse, table))
     finally:
         if persisted:
             parsed.unpersist()
@@ -62,13 +63,14 @@ def prepare_table(landed: DataFrame, contract: Contract, warehouse: str, table:
 
 
 def read_prepared(spark: SparkSession, warehouse: str, contract: Contract) -> DataFrame:
-    """A prepared table, read with its declared schema (so an empty table reads too)."""
+    """A prepared table as of its last whole write, read with its declared schema (so an empty table reads too)."""
+    path = sinks.snapshot_path(spark, prepared_path(warehouse, contract.name))
+    if path is None:
+        raise FileNotFoundError(f"table {contract.name} was never prepared in {warehouse}")
     schema = contract.schema().add("tech_update_date", "timestamp")
     if contract.date_ref_field:
         schema = schema.add(DATE_REF, "date")
-    return spark.read.schema(schema).parquet(prepared_path(warehouse, contract.name)).select(
-        *prepared_columns(contract)
-    )
+    return spark.read.schema(schema).parquet(path).select(*prepared_columns(contract))
 
 
 def prepare_into(spark: SparkSession, root: str, table: str, warehouse: str) -> PrepareReport:
@@ -123,7 +125,11 @@ def rebuild_days(landed: DataFrame, contract: Contract, warehouse: str, first: d
         raise ValueError(f"contract {contract.name} has no date reference to rebuild by")
     parsed = parse_landed(landed, contract)
     in_range = valid_rows(parsed, contract).filter(F.col(DATE_REF).between(F.lit(first), F.lit(last)))
-    return sinks.write_day_range(in_range, prepared_path(warehouse, contract.name), first, last)
+    table = prepared_path(warehouse, contract.name)
+    path = sinks.snapshot_path(landed.sparkSession, table)
+    if path is None:
+        return sinks.write_snapshot(in_range, table)
+    return sinks.write_day_range(in_range, path, first, last)
 
 
 def purchases_day_backfill(

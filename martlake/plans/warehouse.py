@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.plans.models import STEP_TYPES, Model, ModelError, load_model, load_models, model_catalog, run_model
+from martlake.plans.models import STEP_TYPES, Model, ModelRun, load_model, load_models, model_catalog, run_model
 from martlake.plans.prepare_jobs import prepare_into, read_prepared
 from martlake.plans.tables import Landing
 from martlake.session import fresh_dir
@@ -62,14 +62,15 @@ def refresh(spark: SparkSession, root: str, warehouse: str) -> list[Outcome]:
         if not set(model.sources) <= ready:
             log.extend(Outcome(f"{model.name}.{s}", "report", "skipped", None) for s in reported)
             continue
+        run = ModelRun(model.name)
         try:
             sources = {s: read_prepared(spark, warehouse, landing.contract(s)) for s in model.sources}
-            run = run_model(spark, model, sources, f"{warehouse.rstrip('/')}/business")
+            run_model(spark, model, sources, f"{warehouse.rstrip('/')}/business", run)
         except Exception as exc:  # one model's failure must not stop the others
             print(f"model {model.name} failed: {exc}", file=sys.stderr)
-            log.extend(Outcome(f"{model.name}.{s}", "report", "failed", None) for s in reported)
-        else:
-            log.extend(Outcome(f"{model.name}.{s}", "report", "ok", run.exported[s]) for s in reported)
+        for s in reported:
+            status = "ok" if s in run.exported else "failed"
+            log.append(Outcome(f"{model.name}.{s}", "report", status, run.exported.get(s)))
     return log
 
 
@@ -103,7 +104,7 @@ def seller_day_revenue_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_model_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run every valid stored model over freshly prepared tables; one row per step.
+    """Run every stored model over freshly prepared tables; one row per step.
 
     Columns: ``model_name``, ``step_no``, ``step_name``, ``step_type``,
     ``status`` (exported, view or failed) and ``nb_rows`` of each exported
@@ -114,6 +115,7 @@ def sql_model_run(spark: SparkSession, root: str) -> DataFrame:
     prepared: set[str] = set()
     rows = []
     for model in load_models(landing.model_steps):
+        run = ModelRun(model.name)
         try:
             model.check()
             for table in model.sources:
@@ -121,13 +123,13 @@ def sql_model_run(spark: SparkSession, root: str) -> DataFrame:
                     prepare_into(spark, root, table, warehouse)
                     prepared.add(table)
             sources = {s: read_prepared(spark, warehouse, landing.contract(s)) for s in model.sources}
-            run = run_model(spark, model, sources, f"{warehouse}/business")
-        except ModelError:
-            rows.extend((model.name, i + 1, s.name, s.step_type, "failed", None) for i, s in enumerate(model.steps))
-            continue
-        for i, s in enumerate(model.steps):
-            status = "exported" if s.name in run.exported else "view"
-            rows.append((model.name, i + 1, s.name, s.step_type, status, run.exported.get(s.name)))
+            run_model(spark, model, sources, f"{warehouse}/business", run)
+        except Exception as exc:  # one model's failure must not stop the others
+            print(f"model {model.name} failed: {exc}", file=sys.stderr)
+        for s in model.steps:
+            done = "exported" if s.name in run.exported else "view" if s.name in run.outputs else "failed"
+            status = "failed" if done == "view" and s.step_type == "FINAL" else done
+            rows.append((model.name, s.number, s.name, s.step_type, status, run.exported.get(s.name)))
     schema = "model_name string, step_no int, step_name string, step_type string, status string, nb_rows bigint"
     return spark.createDataFrame(rows, schema)
 

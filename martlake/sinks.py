@@ -7,10 +7,11 @@ reporting what was written costs no second pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +52,38 @@ def write_prepared(df: DataFrame, path: str, partition_column: str | None = DATE
     return _rows(obs)
 
 
+def _last_snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    try:
+        log = spark.read.schema("seq bigint, snapshot string").parquet(f"{path}/commits")
+    except AnalysisException:  # nothing committed yet
+        return 0, None
+    last = log.agg(F.max("seq"), F.max_by("snapshot", "seq")).first()
+    return last[0] or 0, last[1]
+
+
+def snapshot_path(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last finished snapshot of a table, or None before the first."""
+    path = path.rstrip("/")
+    _, name = _last_snapshot(spark, path)
+    return None if name is None else f"{path}/snapshots/{name}"
+
+
+def write_snapshot(df: DataFrame, path: str, partition_column: str | None = DATE_REF) -> int:
+    """Replace a table by a new snapshot, which readers see only once it is whole; return the rows written.
+
+    A run that stops halfway leaves the table as it was. Earlier snapshots
+    stay until whoever owns the folder removes them. One run at a time may
+    write a table.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    seq, _ = _last_snapshot(spark, path)
+    name = uuid.uuid4().hex
+    rows = write_prepared(df, f"{path}/snapshots/{name}", partition_column)
+    commit = spark.range(1).select(F.lit(seq + 1).cast("bigint").alias("seq"), F.lit(name).alias("snapshot"))
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return rows
+
+
 def _day_files(df: DataFrame, path: str, first: dt.date, last: dt.date, day: str) -> dict[dt.date, str]:
     """For each stored day of a range, the name of one of its files. Reads no data columns."""
     try:

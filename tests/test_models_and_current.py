@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from martlake.operators.current import latest_by_key, upsert_latest
 from martlake.plans.current_tables import current_table_for, load_new_files
-from martlake.plans.models import Model, ModelError, Step, run_model
+from martlake.plans.models import Model, ModelError, ModelRun, Step, run_model
 from martlake.plans.tables import Landing
 from martlake.plans.warehouse import refresh
 from tests.conftest import data_dir
@@ -34,6 +35,23 @@ def test_model_steps_see_earlier_steps_and_views_are_restored(spark, tmp_path):
     assert exported.first().s == "20"
 
 
+def test_a_reused_step_name_replaces_its_view(spark):
+    steps = (
+        Step("a", "TMP", "SELECT 1 AS x"),
+        Step("a", "TMP", "SELECT x + 1 AS x FROM a"),
+        Step("b", "FINAL", "SELECT x * 10 AS x FROM a"),
+    )
+    assert run_model(spark, Model("m", (), steps), {}).outputs["b"].first().x == 20
+
+
+def test_a_failing_step_leaves_the_reports_before_it(spark, tmp_path):
+    steps = (Step("good", "FINAL", "SELECT 1 AS x"), Step("bad", "FINAL", "SELECT y FROM good"))
+    run = ModelRun("m")
+    with pytest.raises(AnalysisException):
+        run_model(spark, Model("m", (), steps), {}, str(tmp_path / "out"), run)
+    assert run.exported == {"good": 1}
+
+
 def test_step_type_case_matters_and_fails_before_writing(spark, tmp_path):
     model = Model("m", (), (Step("a", "TMP", "SELECT 1 AS x"), Step("b", "final", "SELECT 2 AS y")))
     with pytest.raises(ModelError):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martlake.contracts import Contract, Field
 from martlake.operators.prepare import chain, parse_landed, rejected_rows, stamp_update_time, valid_rows, when
-from martlake.plans.prepare_jobs import prepare_table, quarantine_path, read_prepared
+from martlake.plans.prepare_jobs import prepare_table, prepared_path, quarantine_path, read_prepared
+from martlake.sinks import snapshot_path, write_snapshot
 from martlake.sources.files import list_files
 from martlake.sources.landing import read_csv_drop
 
@@ -126,5 +127,20 @@ def test_prepared_purchases_are_stored_by_day_and_pruned(spark, tmp_path):
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM one_day_of_purchases").first()[0]
     assert "PartitionFilters: [isnotnull(date_ref" in plan
     assert one_day.count() > 0
-    folders = os.listdir(os.path.join(warehouse.removeprefix("file:"), "prepared", "purchases"))
+    folders = os.listdir(snapshot_path(spark, prepared_path(warehouse, "purchases")))
     assert "date_ref=__HIVE_DEFAULT_PARTITION__" in folders
+
+
+def test_a_write_that_stops_halfway_leaves_the_table_whole(spark, tmp_path):
+    table = str(tmp_path / "numbers")
+    assert snapshot_path(spark, table) is None
+    assert write_snapshot(spark.range(10), table) == 10
+    # Made up for the test: one row fails after others of its write are stored.
+    failing = spark.range(0, 20, numPartitions=4).select(
+        F.when(F.col("id") == 19, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id")
+    )
+    with pytest.raises(Exception, match="stopped"):
+        write_snapshot(failing, table)
+    assert spark.read.parquet(snapshot_path(spark, table)).count() == 10
+    assert write_snapshot(spark.range(3), table) == 3
+    assert spark.read.parquet(snapshot_path(spark, table)).count() == 3
