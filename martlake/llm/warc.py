@@ -32,16 +32,19 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), value, F.lit(_LINE))
 
 
-def _record(html: Column) -> Column:
-    """The text of a record, from the columns that ``write_archives`` prepares."""
+def _stored_bytes() -> Column:
+    return F.when(F.col("refers_to").isNotNull(), F.lit(0)).otherwise(F.col("payload_bytes"))
+
+
+def _head() -> Column:
+    """All of a record but its payload, from the columns that ``write_archives`` prepares."""
     response = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}"),
         _header("Content-Length", F.col("payload_bytes").cast("string")),
         F.lit(_LINE),
-        html,
     )
     revisited = F.col("refers_to").isNotNull()
-    block = F.when(revisited, F.lit(f"HTTP/1.1 200 OK{_END}")).otherwise(response)
+    http = F.when(revisited, F.lit(f"HTTP/1.1 200 OK{_END}")).otherwise(response)
     return F.concat(
         F.lit(f"WARC/1.1{_LINE}"),
         F.when(revisited, F.lit(f"WARC-Type: revisit{_LINE}")).otherwise(F.lit(f"WARC-Type: response{_LINE}")),
@@ -58,9 +61,9 @@ def _record(html: Column) -> Column:
             F.lit(""),
         ),
         F.lit(f"Content-Type: application/http; msgtype=response{_LINE}"),
-        _header("Content-Length", F.octet_length(block).cast("string")),
+        _header("Content-Length", (F.octet_length(http) + _stored_bytes()).cast("string")),
         F.lit(_LINE),
-        block,
+        http,
     )
 
 
@@ -93,25 +96,29 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
     )
     total = rows.agg(F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()[0]
     archives = int(total) // archive_bytes + 1
-    records = rows.join(repeats, ["page_id", "payload_digest"], "left").select(
-        F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int").alias("archive"),
-        "page_id",
-        "url",
-        "payload_digest",
-        _record(F.col("html")).alias("value"),
+    # What a page refers to travels with the pages to its archive, so that payloads are shuffled once.
+    marked = rows.withColumn("_page", F.lit(True)).unionByName(
+        repeats.withColumn("_page", F.lit(False)), allowMissingColumns=True
+    )
+    same = Window.partitionBy("archive", "page_id", "payload_digest")
+    records = (
+        marked.withColumn("archive", F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int"))
+        .repartition("archive")
+        .withColumn("refers_to", F.max("refers_to").over(same))
+        .filter("_page")
     )
     order = ["page_id", "payload_digest", "url"]
     folder = fresh_dir(pages.sparkSession, "warc")
     before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("value").cast("long")
+    size = F.octet_length(_head()) + _stored_bytes()
     index = records.select("archive", *order, size.alias("length")).select(
         "*", F.coalesce(F.sum(F.col("length") + len(_END)).over(before), F.lit(0)).alias("offset")
     )
     index = stored(index, "warc-index")
+    payload = F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(F.lit(""))
     (
-        records.repartition("archive")
-        .sortWithinPartitions("archive", *order)
-        .select("archive", "value")
+        records.sortWithinPartitions("archive", *order)
+        .select("archive", F.concat(_head(), payload).alias("value"))
         .write.partitionBy("archive")
         .option("lineSep", _END)
         .text(folder)
