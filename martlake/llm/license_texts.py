@@ -1,12 +1,16 @@
-"""Known licence texts: short full texts and the notices that stand for longer licences.
+"""Known licence texts: full texts, with and without their titles, and the notices that stand for them.
 
-The keys are SPDX identifiers. A catalogue with more texts can be passed to
-``known_digests`` in the same form.
+The keys are SPDX identifiers. Long texts lie in ``full_licenses``, one file
+per licence. A catalogue with more texts can be passed to ``known_digests``
+in the same form as ``LICENSE_TEXTS``.
 """
 
 from __future__ import annotations
 
-LICENSE_TEXTS: dict[str, tuple[str, ...]] = {
+import re
+from importlib import resources
+
+_SHORT_TEXTS: dict[str, tuple[str, ...]] = {
     "0BSD": (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted.
@@ -97,3 +101,58 @@ required.
 3. This notice may not be removed or altered from any source distribution.""",
     ),
 }
+
+#: Title lines that people put above texts which have none of their own.
+_TITLES = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "The 2-Clause BSD License",
+                     "The BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "The 3-Clause BSD License",
+                     "The BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "MIT": ("MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)",
+            "This software is released under the MIT license:"),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+    "Zlib": ("zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"),
+}
+#: Where the text below its own title starts, and where what may be left out at its end starts.
+_PARTS = {
+    "Apache-2.0": ("TERMS AND CONDITIONS FOR USE", ("END OF TERMS AND CONDITIONS", "APPENDIX: How to apply")),
+    "BSL-1.0": ("Permission is hereby granted", ()),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International Public", ()),
+    "CC0-1.0": ("Statement of Purpose", ()),
+    "GPL-2.0-only": ("Everyone is permitted", ("END OF TERMS AND CONDITIONS", "How to Apply These Terms")),
+    "GPL-3.0-only": ("Everyone is permitted", ("END OF TERMS AND CONDITIONS", "How to Apply These Terms")),
+    "LGPL-2.1-only": ("Everyone is permitted", ("END OF TERMS AND CONDITIONS", "How to Apply These Terms")),
+    "LGPL-3.0-only": ("Everyone is permitted", ()),
+    "MPL-2.0": ("1. Definitions", ("Exhibit A - Source Code Form",)),
+}
+_FILES = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only",
+          "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense")
+_IDENTIFIED = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "CC-BY-4.0", "GPL-2.0-or-later", "GPL-3.0-or-later",
+               "ISC", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "Zlib", *_FILES)
+
+
+def _forms(name: str, text: str) -> list[str]:
+    """A full text with and without titles, closing parts and the numbers of its clauses."""
+    start, ends = _PARTS.get(name, ("", ()))
+    forms = [part[at:] for part in (text, *(text[: text.rindex(end)] for end in ends)) for at in {0, text.index(start)}]
+    if name in _TITLES:
+        forms += [re.sub(r"(?m)^\s*\d\.\s", "* ", form) for form in forms]
+        forms += [f"{title}\n\n{form}" for title in _TITLES[name] for form in forms]
+    return forms
+
+
+def _catalogue() -> dict[str, tuple[str, ...]]:
+    texts = {name: list(known) for name, known in _SHORT_TEXTS.items()}
+    for name in _IDENTIFIED:
+        texts.setdefault(name, []).append(f"SPDX-License-Identifier: {name}")
+    for name in ("0BSD", "ISC", "MIT", "Zlib"):
+        texts[name] += _forms(name, _SHORT_TEXTS[name][-1])
+    folder = resources.files("martlake.llm") / "full_licenses"
+    for name in _FILES:
+        texts[name] += _forms(name, (folder / f"{name}.txt").read_text("utf-8"))
+    return {name: tuple(dict.fromkeys(known)) for name, known in texts.items()}
+
+
+LICENSE_TEXTS = _catalogue()

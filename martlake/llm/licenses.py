@@ -44,7 +44,18 @@ SPELLINGS = {
     "https": "http",
 }
 
-_COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# Wrapped licence texts have lines that start with "copyright notice" and the like; those stay.
+_COPYRIGHT_IN_TEXT = (
+    r"(?:also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|license|notices?|on|or|owners?|ownership"
+    r"|patent|permission|resulting|statement|treaty)\b"
+)
+# So do clauses numbered (c).
+_CLAUSE = r"(?:you must\b|(?-i:\p{Ll}))"
+_COPYRIGHT_LINE = (
+    rf"(?im)^[^\p{{L}}\p{{N}}\n]*(?:copyright\b(?!\W+{_COPYRIGHT_IN_TEXT})|\(c\)(?!\s+{_CLAUSE})|©|all rights reserved\b)[^\n]*$"
+)
+# The one place where a standard text names the owner.
+_NAMED_OWNER = r" neither the names? of .{1,200}? nor the names of "
 _OTHER = r"[^\p{L}\p{N}]+"
 
 
@@ -52,6 +63,7 @@ def canonical(text: Column) -> Column:
     """The canonical form, padded with one space on each side; a single space when no word is left."""
     words = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_LINE, " "), _OTHER, " ")
     form = F.concat(F.lit(" "), F.trim(F.lower(words)), F.lit(" "))
+    form = F.regexp_replace(form, _NAMED_OWNER, " neither the name of the copyright owner nor the names of ")
     for spelling, same_as in SPELLINGS.items():
         form = F.replace(form, F.lit(f" {spelling} "), F.lit(f" {same_as} "))
     return form

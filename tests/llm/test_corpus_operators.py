@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -53,7 +54,7 @@ def by_id(df, *columns):
 
 
 def test_licenses(spark, odd):
-    mit = licenses.LICENSE_TEXTS["MIT"][-1]
+    mit = next(t for t in licenses.LICENSE_TEXTS["MIT"] if t.startswith("Permission"))
     rows = [
         (1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace("SUBLICENSE", "SUBLICENCE").replace(",", " ,")),
         (2, "A story.\nReleased under the MIT Licence!\nReleased under the MIT License."),
@@ -70,6 +71,24 @@ def test_licenses(spark, odd):
     assert licenses.scan_licenses(odd.limit(0), known).count() == 0
 
 
+def test_complete_license_files(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "full_licenses")
+    files = {f[:-4]: open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder))}
+    owner = "Copyright (c) 2021 Somebody\nAll rights reserved.\n\n"  # made up
+    texts = [(name, text) for name, text in files.items()]
+    for name in ("Apache-2.0", "BSD-3-Clause", "GPL-3.0-only", "MPL-2.0"):
+        title, start, rest = files[name].partition("Everyone is" if "GPL" in name else "\n\n")
+        rest = rest.partition("How to Apply These Terms")[0]
+        texts.append((name, title + start + "\n\n".join(textwrap.fill(p, 61) for p in rest.split("\n\n"))))
+    for name, title in [("MIT", "MIT License"), ("ISC", "ISC License"), ("Zlib", "zlib License")]:
+        texts.append((name, f"{title}\n\n{owner}{licenses.LICENSE_TEXTS[name][-1].split(chr(10) * 2, 1)[1]}"))
+    bsd = files["BSD-3-Clause"].split("\n", 1)[1].replace("the copyright holder nor", "Somebody Ltd. nor")
+    texts.append(("BSD-3-Clause", f"BSD 3-Clause License\n\n{owner}{bsd}"))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs, licenses.known_digests(spark)), "license")
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_packing_matches_the_tokenizer_and_fills_sequences(odd, ranks):
     from tokenizers import Tokenizer
 
