@@ -218,3 +218,29 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
         return pa.array(found, kind)
 
     return identify(text)
+
+
+def fit_of(text: Column, model: LanguageModel) -> Column:
+    """How well the words fit the learned languages: their best log-probability, a letter on average.
+
+    Each word counts under the language that suits it best, so texts in
+    several learned languages fit too. Letters of a script that no learned
+    language uses fit worst. NULL for texts without letters, and when no
+    language was learned.
+    """
+
+    @F.arrow_udf("double")
+    def fit(column: pa.Array) -> pa.Array:
+        texts = [t or "" for t in column.to_pylist()]
+        if not model.languages:
+            return pa.nulls(len(texts), pa.float64())
+        found: list[float | None] = []
+        for chunk in chunks(texts, SCORED_CHARS):
+            scores, letters, words = _word_scores(chunk, model)
+            of_text = np.repeat(np.arange(len(chunk)), words)
+            totals = np.bincount(of_text, scores.max(1), len(chunk))
+            sizes = np.bincount(of_text, letters, len(chunk))
+            found += [total / size if size else None for total, size in zip(totals.tolist(), sizes.tolist(), strict=True)]
+        return pa.array(found, pa.float64())
+
+    return fit(text)
