@@ -1,8 +1,8 @@
 """Jobs over a folder of corpus tables, each a function of (spark, folder).
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html) as Parquet. Models learn from a part of the
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as Parquet. Models learn from a part of the
 documents that a hash of their id picks; the rest is marked ``held_out`` and
 shows how well the models do on texts they have not seen.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import (
     decontamination,
+    filter_audit,
     fingerprints,
     language_model,
     languages,
@@ -24,6 +25,8 @@ from martlake.llm import (
     packing,
     quality,
     sharding,
+    similar_vectors,
+    vector_codes,
     warc,
 )
 
@@ -123,3 +126,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scores = language_model.score_documents(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, and the one of each group to keep."""
+    groups = similar_vectors.similar_vectors(table(spark, folder, "embeddings"), 0.95)
+    return groups.select("*", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, and how much that loses."""
+    return vector_codes.compress_vectors(table(spark, folder, "embeddings"))
