@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from martlake.session import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR = b"\0\0\0\0"
+_LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
 
 
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -36,9 +38,30 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
+def _segment_ids(text: str, tokenizer: tiktoken.Encoding) -> list[int]:
+    """The ids of a text without markers.
+
+    The splitting expression steps back once for each character of a run of
+    white space, and fails on very long ones. All of such a run but the
+    character before the next word is one piece, so it is merged directly.
+    """
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[start : run.start()])
+        ids += tokenizer._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + tokenizer.encode_ordinary(text[start:])
+
+
 def token_ids(text: str, tokenizer: tiktoken.Encoding) -> bytes:
     """The ids as little-endian 32-bit numbers. The end-of-text marker inside a text is one token."""
-    return np.array(tokenizer.encode(text, allowed_special="all"), "<u4").tobytes()
+    if not _LONG_SPACE.search(text):
+        return np.array(tokenizer.encode(text, allowed_special="all"), "<u4").tobytes()
+    first, *others = (_segment_ids(segment, tokenizer) for segment in text.split(END_OF_TEXT))
+    for ids in others:
+        first += [tokenizer.eot_token, *ids]
+    return np.array(first, "<u4").tobytes()
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int]]:

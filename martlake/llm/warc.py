@@ -1,14 +1,21 @@
 """Web archives: writing pages as WARC records, and reading records back by byte range.
 
-Archives are plain text files, each written by one task, in which one blank
-line ends a record. Where a record will lie follows from the lengths of those
-before it, so the index (archive, offset, length, URL and digest of each
-record) is known before anything is written. Readers take the records they
-want from the index and fetch neighbouring ones with one read.
+Archives are gzip files with a member for each record, so a record can be read
+and unpacked alone. Writing returns the index: archive, offset, length, URL
+and digest of each record. Readers take the records they want from the index
+and fetch neighbouring ones with one read.
+
+Every attempt of a task writes files of its own, and the index names only
+those of attempts that succeeded. What a lost executor leaves behind is never
+read.
 """
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,6 +74,37 @@ def _head() -> Column:
     )
 
 
+def _write(folder: str):
+    """Appends each record to its archive and returns where it lies; archives come one after the other."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(folder)
+        system.create_dir(base, recursive=True)
+        current = file = name = None
+        try:
+            for batch in batches:
+                archives, offsets, lengths = [], [], []
+                for archive, head, payload in zip(*(batch.column(i) for i in range(3)), strict=True):
+                    if archive.as_py() != current:
+                        if file is not None:
+                            file.close()
+                        current, name = archive.as_py(), f"{archive.as_py():06d}-{uuid.uuid4().hex}.warc.gz"
+                        file = system.open_output_stream(f"{base}/{name}", compression=None)
+                    record = zlib.compress(head.as_py() + payload.as_py() + _END.encode(), wbits=31)
+                    archives.append(f"{folder}/{name}")
+                    offsets.append(file.tell())
+                    lengths.append(len(record))
+                    file.write(record)
+                places = [pa.array(archives, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())]
+                columns = [*batch.columns[3:], *places]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[3:], "archive", "offset", "length"])
+        finally:
+            if file is not None:
+                file.close()
+
+    return write
+
+
 def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write a record for every page and return the index: ``page_id``, ``url``, ``payload_digest``, ``archive``, ``offset``, ``length``.
 
@@ -74,8 +112,9 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
     least ``REVISIT_BYTES``, that of the least page id is stored, and the
     others refer to it. A NULL page counts as empty; a NULL URL leaves out its
     header; line ends in a URL are percent-encoded. Pages go to archives by a
-    hash of their id, so no site or payload fills one. Rows that repeat a page
-    id each get a record.
+    hash of their id, so no site or payload fills one; an archive holds about
+    ``archive_bytes`` before compression. Rows that repeat a page id each get
+    a record.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     url = F.replace(F.replace(F.col("url").cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -100,36 +139,22 @@ def write_archives(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> Data
     marked = rows.withColumn("_page", F.lit(True)).unionByName(
         repeats.withColumn("_page", F.lit(False)), allowMissingColumns=True
     )
-    same = Window.partitionBy("archive", "page_id", "payload_digest")
+    order = ["page_id", "payload_digest"]
     records = (
         marked.withColumn("archive", F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int"))
-        .repartition("archive")
-        .withColumn("refers_to", F.max("refers_to").over(same))
+        .repartition(archives, "archive")
+        .withColumn("refers_to", F.max("refers_to").over(Window.partitionBy("archive", *order)))
         .filter("_page")
     )
-    order = ["page_id", "payload_digest", "url"]
-    folder = fresh_dir(pages.sparkSession, "warc")
-    before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length(_head()) + _stored_bytes()
-    index = records.select("archive", *order, size.alias("length")).select(
-        "*", F.coalesce(F.sum(F.col("length") + len(_END)).over(before), F.lit(0)).alias("offset")
-    )
-    index = stored(index, "warc-index")
     payload = F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(F.lit(""))
-    (
-        records.sortWithinPartitions("archive", *order)
-        .select("archive", F.concat(_head(), payload).alias("value"))
-        .write.partitionBy("archive")
-        .option("lineSep", _END)
-        .text(folder)
-    )
-    files = pages.sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    named = files.select(
-        F.regexp_extract("path", r"archive=(\d+)", 1).cast("int").alias("archive"), F.col("path").alias("_path")
-    )
-    return index.join(named, "archive").select(
-        "page_id", "url", "payload_digest", F.col("_path").alias("archive"), "offset", "length"
+    kind = pages.schema["page_id"].dataType.simpleString()
+    index = records.select(
+        "archive", _head().cast("binary").alias("head"), payload.cast("binary").alias("payload"), *order, "url"
+    ).mapInArrow(
+        _write(fresh_dir(pages.sparkSession, "warc")),
+        f"page_id {kind}, payload_digest string, url string, archive string, offset long, length long",
     )
+    return stored(index, "warc-index").select("page_id", "url", "payload_digest", "archive", "offset", "length")
 
 
 def _ranges(index: DataFrame) -> DataFrame:
@@ -148,20 +173,26 @@ def _ranges(index: DataFrame) -> DataFrame:
     )
 
 
-def _parse(record: bytes) -> dict[str, str | bytes | None]:
+def _parse(member: bytes) -> dict[str, str | bytes | None]:
+    """The fields of one record. Fails when its payload is not the one that was written."""
+    record = gzip.decompress(member).removesuffix(_END.encode())
     head, _, block = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split(_LINE)
     if version != "WARC/1.1":
         raise ValueError(f"no record starts here: {version[:40]!r}")
     fields = dict(line.split(": ", 1) for line in lines)
+    payload = block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None
+    digest, size = fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(fields["WARC-Payload-Length"])
+    if payload is not None and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
     return {
         "page": fields["WARC-Record-ID"][10:-1],
         "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
-        "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "bytes": int(fields["WARC-Payload-Length"]),
+        "digest": digest,
+        "bytes": size,
         "refers": fields["WARC-Refers-To"][10:-1] if "WARC-Refers-To" in fields else None,
-        "payload": block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else None,
+        "payload": payload,
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
@@ -10,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from martlake.llm import (
@@ -113,6 +115,24 @@ def test_packing_matches_the_tokenizer_and_fills_sequences(odd, ranks):
     assert packing.pack_documents(odd.limit(0), ranks, 64).count() == 0
 
 
+def test_token_ids_of_very_long_white_space(ranks):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = packing.encoding(ranks)
+    run = " \n\t\u00a0\u3000" * 400
+    texts = [
+        " " * 2_000_000,
+        "a" + "\n" * 2_000_000 + "b",
+        f"It's{run}one{run} two{run}\n3{run}!{run}",
+        f"a{run}{packing.END_OF_TEXT}{run}b{packing.END_OF_TEXT}",
+        "\x1c" * 3000 + " x",
+    ]
+    for text in texts:
+        found = np.frombuffer(packing.token_ids(text, tokenizer), "<u4")
+        assert found.tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_pairs_large_pieces():
     # Each sequence of 10 holds at most two pieces above a third of it.
     placed = packing.plan({6: 2, 4: 3, 3: 1, 1: 2}, 10)
@@ -223,6 +243,24 @@ def test_web_archives_give_pages_back(spark):
     assert warc.read_records(spark, warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_damaged_web_archives_are_not_read(spark):
+    pages = spark.createDataFrame([(i, "u", sentence(i, 80)) for i in range(4)], "page_id long, url string, html string")
+    index = warc.write_archives(pages)
+    archive = index.first().archive.removeprefix("file:")
+    with open(archive, "rb") as file:
+        members = file.read()
+    assert gzip.decompress(members).count(b"WARC/1.1\r\n") == 4
+    first = index.filter("offset = 0").first()
+    record = gzip.decompress(members[: first.length])
+    damaged = zlib.compress(record[:-9] + b"?" + record[-8:], wbits=31)  # made up: one letter changed
+    path = f"{archive}.damaged"
+    with open(path, "wb") as file:
+        file.write(damaged)
+    row = index.filter("offset = 0").select("page_id", F.lit(path).alias("archive"), "offset", F.lit(len(damaged)).alias("length"))
+    with pytest.raises(PythonException, match="damaged"):
+        warc.read_records(spark, row).collect()
+
+
 def test_fingerprints_find_what_texts_share(spark, odd):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(odd).collect()}
     texts = [t or "" for t in ODD_TEXTS]
