@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.functions.totals import money_total
 from martlake.operators.ranking import POSITION, global_position
 
 # Measures of a product, by the name reported when unusable, and their columns.
@@ -39,7 +40,7 @@ def lines_with_category(lines: DataFrame, goods: DataFrame) -> DataFrame:
 def category_revenue(lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Lines and revenue per category, with each category's share of all revenue."""
     per_category = lines_with_category(lines, goods).groupBy("category").agg(
-        F.count(F.lit(1)).alias("nb_lines"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
+        F.count(F.lit(1)).alias("nb_lines"), money_total(F.col("price")).alias("revenue")
     )
     total = per_category.select(F.sum("revenue")).scalar()
     return per_category.select(
@@ -54,7 +55,7 @@ def product_rank_in_category(lines: DataFrame, goods: DataFrame, top: int = 5) -
     per-group limit applied before the shuffle.
     """
     per_product = lines_with_category(lines, goods).groupBy("category", "product_id").agg(
-        F.count(F.lit(1)).alias("nb_lines"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue")
+        F.count(F.lit(1)).alias("nb_lines"), money_total(F.col("price")).alias("revenue")
     )
     order = Window.partitionBy("category").orderBy(
         F.col("nb_lines").desc(), F.col("revenue").desc(), F.col("product_id").asc()

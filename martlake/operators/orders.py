@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.parsing import decimal_or_zero
+from martlake.functions.totals import money_total
 
 PERSON = "customer_unique_id"
 
@@ -19,8 +20,8 @@ def line_totals(lines: DataFrame) -> DataFrame:
     """Per order: ``nb_items``, ``spending`` (non-NULL prices, 0 if none), ``freight``."""
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("nb_items"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("spending"),
-        F.sum(decimal_or_zero(F.col("freight_value"))).alias("freight"),
+        money_total(F.col("price")).alias("spending"),
+        money_total(decimal_or_zero(F.col("freight_value"))).alias("freight"),
     )
 
 

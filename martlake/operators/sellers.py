@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.text import clean_state
+from martlake.functions.totals import money_total
 from martlake.operators.revenue import delivered_orders
 from martlake.operators.ranking import POSITION, global_position
 
@@ -28,7 +29,7 @@ def seller_revenue_ranking(lines: DataFrame) -> DataFrame:
     per_seller = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("nb_lines"),
         F.count_distinct("order_id").alias("nb_orders"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        money_total(F.col("price")).alias("revenue"),
     )
     total = per_seller.select(F.sum("revenue")).scalar()
     shared = per_seller.withColumn("share", F.when(total != 0, F.col("revenue") / total))

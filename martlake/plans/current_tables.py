@@ -1,44 +1,32 @@
 """Keyed current tables, merged run by run, that survive stops and reruns.
 
 A current table keeps one row per key, the latest update winning
-(``operators.current.upsert_latest``). Its folder holds::
-
-    snapshots/<id>/   the whole table after one merge, Parquet (by day if asked)
-    commits/          one small Parquet file per merge: its sequence number,
-                      its snapshot, and the landed files or stream batch it loaded
-
-A merge writes a new snapshot, then appends its commit. The commit is the
-single point at which the merge becomes visible: a run stopped before it
-leaves only an unreferenced snapshot, and the rerun loads the same files
-again. Because the merge keeps the greatest row per key, loading a file
-twice, or files in any order, gives the same table.
+(``operators.current.upsert_latest``). A table with a date is stored by it,
+and a merge rewrites only the days that it changes: those of the updates that
+win, and those where their keys were stored before. Where a key is stored is
+read from the table's key columns alone. See ``partition_store`` for how a
+merge becomes visible at once.
+
+Because the merge keeps the greatest row per key, loading a file twice, or
+files in any order, gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from martlake.contracts import Contract
-from martlake.operators.current import upsert_latest
+from martlake.operators.current import latest_by_key, upsert_latest
 from martlake.operators.prepare import DATE_REF, TECH_UPDATE, prepare
-from martlake.sources.landing import FILE_TIME, SOURCE_FILE
+from martlake.plans.partition_store import PartitionStore, newly_landed
+from martlake.session import stored
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("snapshot", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField(SOURCE_FILE, T.StringType()),
-        T.StructField(FILE_TIME, T.TimestampType()),
-    ]
-)
+_TABLE = "current"
 
 
 @dataclass
@@ -51,63 +39,52 @@ class CurrentTable:
     partition_column: str | None = None
 
     @property
-    def _commits_path(self) -> str:
-        return f"{self.path.rstrip('/')}/commits"
-
-    def _snapshot_path(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}/snapshots/{name}"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _last_commit(self) -> tuple[int, str | None]:
-        last = self.commits().agg(F.max_by("snapshot", "seq").alias("snapshot"), F.max("seq").alias("seq")).first()
-        if last is None or last.seq is None:
-            return 0, None
-        return int(last.seq), last.snapshot
-
-    def current(self) -> DataFrame | None:
-        """The table as of the last commit, or None before the first merge."""
-        _, snapshot = self._last_commit()
-        if snapshot is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(snapshot)).select(
-            *self.schema.fieldNames()
-        )
+    def store(self) -> PartitionStore:
+        return PartitionStore(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        table = self.current()
-        return table if table is not None else self.spark.createDataFrame([], self.schema)
+        """The table as of the last commit; empty before the first merge."""
+        return self.store.read(_TABLE, self.schema, self.partition_column)
 
     def loaded_files(self) -> DataFrame:
         """Landed files already merged: (source_file, file_modified_at)."""
-        return self.commits().filter(F.col(SOURCE_FILE).isNotNull()).select(SOURCE_FILE, FILE_TIME).distinct()
-
-    def merge(self, rows: DataFrame, files: DataFrame | None = None, batch_id: int | None = None) -> int:
-        """Upsert ``rows`` and commit, recording ``files`` (source_file, file_modified_at)."""
-        seq, _ = self._last_commit()
-        merged = upsert_latest(self.current(), rows.select(*self.schema.fieldNames()), self.keys, self.order)
-        snapshot = uuid.uuid4().hex
-        writer = merged.write.mode("errorifexists")
-        if self.partition_column:
-            merged = merged.hint("rebalance", self.partition_column)
-            writer = merged.write.mode("errorifexists").partitionBy(self.partition_column)
-        writer.parquet(self._snapshot_path(snapshot))
-        if files is None:
-            files = self.spark.createDataFrame([], f"{SOURCE_FILE} string, {FILE_TIME} timestamp")
-        marker = self.spark.createDataFrame([(None, None)], f"{SOURCE_FILE} string, {FILE_TIME} timestamp")
-        commit = files.select(SOURCE_FILE, F.col(FILE_TIME).cast("timestamp")).unionByName(marker).select(
-            F.lit(seq + 1).cast("bigint").alias("seq"),
-            F.lit(snapshot).alias("snapshot"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            SOURCE_FILE,
-            FILE_TIME,
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
-        return seq + 1
+        return self.store.loaded_files()
+
+    def merge(self, rows: DataFrame, files: DataFrame | None = None) -> int:
+        """Upsert ``rows`` and commit, recording ``files`` (source_file, file_modified_at); return the commit's number."""
+        store, day = self.store, self.partition_column
+        rows = rows.select(*self.schema.fieldNames())
+        if day is None:
+            merged = upsert_latest(self.read(), rows, self.keys, self.order)
+            return store.commit(store.write(_TABLE, merged, None, [None]), files)
+        updates = stored(latest_by_key(rows, self.keys, self.order), "updates")
+        winning = stored(winning_updates(updates, self.read(), self.keys, self.order, day), "winning-updates")
+        days = changed_days(winning, day)
+        if not days:
+            return store.commit([], files)
+        before = store.read(_TABLE, self.schema, day, days)
+        merged = upsert_latest(before, winning.select(*self.schema.fieldNames()), self.keys, self.order)
+        return store.commit(store.write(_TABLE, merged, day, days), files)
+
+
+def winning_updates(
+    updates: DataFrame, current: DataFrame, keys: Sequence[str], order: Sequence[str], day: str
+) -> DataFrame:
+    """The updates no older than what is stored under their key, with ``_stored`` and ``_stored_day``: whether and on which day it is.
+
+    Of ``current`` only the keys, the day and the columns of ``order`` are read.
+    """
+    known = current.select(
+        *keys, F.struct(*order).alias("_stored_order"), F.lit(True).alias("_stored"), F.col(day).alias("_stored_day")
+    )
+    newer = F.col("_stored").isNull() | (F.struct(*order) >= F.col("_stored_order"))
+    return updates.join(known, list(keys), "left").filter(newer).drop("_stored_order")
+
+
+def changed_days(winning: DataFrame, day: str) -> set:
+    """The days that winning updates move rows from or to."""
+    left = winning.filter("_stored").select(F.col("_stored_day").alias("day"))
+    return {r.day for r in winning.select(F.col(day).alias("day")).union(left).distinct().collect()}
 
 
 def prepared_schema(contract: Contract) -> T.StructType:
@@ -135,9 +112,7 @@ def load_new_files(table: CurrentTable, landed: DataFrame, contract: Contract) -
     Files are recognized by name and modification time, so a file landing
     again unchanged is not loaded twice.
     """
-    new_rows = landed.join(table.loaded_files(), [SOURCE_FILE, FILE_TIME], "left_anti")
-    # The file list is fixed before the commit log it was read from is appended to.
-    files = new_rows.select(SOURCE_FILE, FILE_TIME).distinct().checkpoint()
-    if files.limit(1).count() == 0:
+    files, rows = newly_landed(landed, table.loaded_files())
+    if files.isEmpty():
         return 0
-    return table.merge(prepare(new_rows, contract), files)
+    return table.merge(prepare(rows, contract), files)

@@ -103,9 +103,10 @@ def test_incremental_load_survives_a_stop_before_commit(spark, tmp_path):
     cutoff = F.lit(dt.datetime(2020, 6, 1, tzinfo=dt.UTC))
     table = current_table_for(spark, str(tmp_path / "current"), contract, ["order_id"])
     assert load_new_files(table, landed.filter(F.col("file_modified_at") < cutoff), contract) == 1
-    # A stopped second run: its snapshot is written but never committed.
+    # A stopped second run: its days are written but never committed.
     rows = landing.prepared("purchases").filter(F.col("tech_update_date") >= cutoff)
-    upsert_latest(table.current(), rows, ["order_id"]).write.parquet(str(tmp_path / "current" / "snapshots" / "orphan"))
+    days = {r[0] for r in rows.select("date_ref").distinct().collect()}
+    table.store.write("current", rows, "date_ref", days)
     assert load_new_files(table, landed, contract) == 2
     assert load_new_files(table, landed, contract) == 0
     expected = sorted(landing.current_purchases().collect())
