@@ -15,6 +15,7 @@ Models are stored one row per step in a ``model_steps`` table
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -60,6 +61,8 @@ class ModelRun:
     model: str
     outputs: dict[str, DataFrame] = field(default_factory=dict)
     exported: dict[str, int] = field(default_factory=dict)
+    #: Each step's rows in the order of its request.
+    ordered: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def model_catalog(model_steps: DataFrame) -> DataFrame:
@@ -131,6 +134,17 @@ def _existing_view(spark: SparkSession, name: str) -> DataFrame | None:
     return None
 
 
+def nb_readers(model: Model, number: int) -> int:
+    """How many later steps name the step at a position, until one takes over its name."""
+    name = re.compile(rf"\b{re.escape(model.steps[number].name)}\b", re.IGNORECASE)
+    readers = 0
+    for step in model.steps[number + 1 :]:
+        readers += bool(name.search(step.request))
+        if step.name.lower() == model.steps[number].name.lower():
+            break
+    return readers
+
+
 def run_model(
     spark: SparkSession,
     model: Model,
@@ -142,9 +156,10 @@ def run_model(
 
     Returns the DataFrame of every step (their plans are resolved, so they
     stay usable after the views are dropped) and the rows of each export. A
-    step that reuses a name replaces that view for the steps after it. A
-    ``run`` that is passed in is filled step by step, so after a failure it
-    tells which steps were done.
+    step that reuses a name replaces that view for the steps after it. A step
+    that is exported, or that several others read, is computed once and
+    stored. A ``run`` that is passed in is filled step by step, so after a
+    failure it tells which steps were done.
     """
     model.check()
     missing = [s for s in model.sources if s not in sources]
@@ -156,12 +171,16 @@ def run_model(
     try:
         for name in model.sources:
             sources[name].createOrReplaceTempView(name)
-        for step in model.steps:
-            df = spark.sql(step.request)
+        for number, step in enumerate(model.steps):
+            df = ordered = spark.sql(step.request)
+            export = step.step_type == "FINAL" and export_dir is not None
+            if export or nb_readers(model, number) > 1:
+                rows = sinks.finished(df, "model-step")
+                df, ordered = rows.drop(sinks.ROW_ORDER), rows.orderBy(sinks.ROW_ORDER).drop(sinks.ROW_ORDER)
             df.createOrReplaceTempView(step.name)
-            run.outputs[step.name] = df
-            if step.step_type == "FINAL" and export_dir is not None:
-                run.exported[step.name] = sinks.write_report(df, f"{export_dir.rstrip('/')}/{model.name}/{step.name}")
+            run.outputs[step.name], run.ordered[step.name] = df, ordered
+            if export:
+                run.exported[step.name] = sinks.write_report(rows, f"{export_dir.rstrip('/')}/{model.name}/{step.name}")
     finally:
         for name in names:
             spark.catalog.dropTempView(name)

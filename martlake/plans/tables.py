@@ -16,6 +16,7 @@ from martlake.contracts import Contract, load_contracts
 from martlake.operators import current
 from martlake.operators.orders import order_facts
 from martlake.operators.prepare import parse_landed, rejected_rows, valid_rows
+from martlake.plans.models import Model, load_models
 from martlake.sources.landing import RAW_TABLES, read_landed, table_path
 
 CONTRACTS_TABLE = "field_contracts"
@@ -58,6 +59,10 @@ class Landing:
             self._contracts.update(load_contracts(self.field_contracts, wanted))
         return self._contracts[name].validate()
 
+    def models(self) -> list[Model]:
+        """The stored SQL models."""
+        return load_models(self.model_steps)
+
     def parsed(self, name: str) -> DataFrame:
         return parse_landed(self.raw(name), self.contract(name))
 

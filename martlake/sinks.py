@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.operators.prepare import DATE_REF
+from martlake.session import stored
+
+ROW_ORDER = "_row_order"
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -151,15 +154,22 @@ def write_quarantine(df: DataFrame, path: str) -> int:
     return _rows(obs)
 
 
+def finished(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed and stored in parallel, with ``ROW_ORDER``, a column that keeps the order of its rows."""
+    return stored(df.withColumn(ROW_ORDER, F.monotonically_increasing_id()), purpose)
+
+
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> int:
     """Replace an exported report, CSV with a header; return its rows.
 
-    ``single_file`` gathers the rows into one file in their current order,
-    which serializes the last step; large reports pass ``False``.
+    ``single_file`` gathers the rows into one file in their current order.
+    The report is finished in parallel first, so the task that writes the
+    file only copies rows; ``df`` may come from ``finished`` already. Reports
+    too large for one file pass ``False``.
     """
-    out = _csv_ready(df)
     if single_file:
-        out = out.coalesce(1)
-    observed, obs = _observed(out, "report")
+        rows = df if ROW_ORDER in df.columns else finished(df, "report")
+        df = rows.coalesce(1).sortWithinPartitions(ROW_ORDER).drop(ROW_ORDER)
+    observed, obs = _observed(_csv_ready(df), "report")
     observed.write.mode("overwrite").option("header", True).csv(path)
     return _rows(obs)

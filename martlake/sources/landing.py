@@ -43,12 +43,14 @@ def read_csv_drop(
     *,
     recursive: bool = False,
     enforce_schema: bool = True,
+    escape: str = "\\",
 ) -> DataFrame:
     """Read CSV drops with a header, binding columns to the contract by position.
 
     Every field is read as text, so typing and rejection happen in one place
     (``operators.prepare``). Lines with too few or too many fields keep their
-    raw text in ``error_column``. The landed file and its modification time
+    raw text in ``error_column``. ``escape`` comes before a quote inside a
+    quoted field; files that double such quotes need ``'"'``. The landed file and its modification time
     come from the file source's own metadata column, so no listing of the
     folder has to be joined back. The result is persisted by the caller
     before it is split, because a CSV scan that prunes columns would not see
@@ -62,6 +64,7 @@ def read_csv_drop(
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", enforce_schema)
         .option("recursiveFileLookup", recursive)
+        .option("escape", escape)
         .csv(directory)
     )
     return raw.select(
