@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import sinks
-from martlake.operators import customers, stats
+from martlake.operators import addresses, customers, quality, stats
 from martlake.plans.tables import Landing
 from martlake.session import fresh_dir
 
@@ -31,6 +31,13 @@ def orders_with_person(spark: SparkSession, root: str) -> DataFrame:
     return customers.orders_with_person(*_model_inputs(spark, root))
 
 
+def orders_with_address_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Every current order with its account's owner and address as they were on the purchase day."""
+    t = Landing(spark, root)
+    history = quality.accounts_address_history(t.prepared("accounts"))
+    return addresses.orders_with_address_at_purchase(t.current_purchases("customer_id", "date_ref"), history)
+
+
 def orders_per_person(spark: SparkSession, root: str) -> DataFrame:
     """Joined purchase rows per person, highest first."""
     return customers.orders_per_person(*_model_inputs(spark, root))

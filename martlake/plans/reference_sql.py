@@ -576,6 +576,21 @@ SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
 FROM versions"""
 )
 
+# Every version is tried for every order of its account: the latest one known by the day first, then the earliest.
+ORDERS_WITH_ADDRESS_AT_PURCHASE = (
+    _with(*_ALL)
+    + f"""
+, history AS ({ACCOUNTS_ADDRESS_HISTORY})
+SELECT o.order_id, o.customer_id, o.date_ref, h.customer_unique_id, h.customer_zip_code_prefix, h.customer_city,
+       h.customer_state, h.valid_from
+FROM current_purchases o LEFT JOIN history h ON h.customer_id = o.customer_id AND o.date_ref IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY o.order_id
+  ORDER BY CASE WHEN CAST(h.valid_from AT TIME ZONE 'UTC' AS DATE) <= o.date_ref THEN 0 ELSE 1 END,
+           CASE WHEN CAST(h.valid_from AT TIME ZONE 'UTC' AS DATE) <= o.date_ref
+                THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END) = 1"""
+)
+
 NORMALIZE_TYPES = """
 SELECT contract_name, position, field_name, field_type,
        CAST(is_primary_key AS VARCHAR) AS is_primary_key, CAST(is_date_ref AS VARCHAR) AS is_date_ref
@@ -778,6 +793,7 @@ BY_REPORT: dict[str, str] = {
     "late_arrivals": LATE_ARRIVALS,
     "order_status_history": ORDER_STATUS_HISTORY,
     "accounts_address_history": ACCOUNTS_ADDRESS_HISTORY,
+    "orders_with_address_at_purchase": ORDERS_WITH_ADDRESS_AT_PURCHASE,
     "normalize_types": NORMALIZE_TYPES,
     "preview_rows": PREVIEW_ROWS,
     "prepare_purchases": PREPARE_PURCHASES,

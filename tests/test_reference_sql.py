@@ -66,6 +66,7 @@ REPORTS = {
     "late_arrivals": reports.late_arrivals,
     "order_status_history": reports.order_status_history,
     "accounts_address_history": reports.accounts_address_history,
+    "orders_with_address_at_purchase": customer_reports.orders_with_address_at_purchase,
     "normalize_types": reports.normalize_types,
     "prepare_purchases": prepare_jobs.prepare_purchases,
     "prepare_accounts": prepare_jobs.prepare_accounts,
