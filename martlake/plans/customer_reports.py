@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import sinks
-from martlake.operators import addresses, customers, quality, stats
+from martlake.operators import addresses, customers, quality, shared_buyers, stats
 from martlake.plans.tables import Landing
-from martlake.session import fresh_dir
+from martlake.session import fresh_dir, stored
 
 # Default period of the daily-statistics backfill.
 BACKFILL_FIRST_DAY = dt.date(2019, 1, 1)
@@ -163,3 +163,9 @@ def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten biggest spenders over the default backfill period."""
     return stats.top_customers(daily_customer_stats_range(spark, root), n)
+
+
+def buyers_shared_by_periods(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Store a summary of each day's buyers, and compare periods (default: all months) from the summaries alone."""
+    days = stored(shared_buyers.buyers_by_day(Landing(spark, root).order_facts()), "buyers-by-day")
+    return shared_buyers.buyers_shared_by_periods(days, shared_buyers.month_pairs(days) if pairs is None else pairs)
