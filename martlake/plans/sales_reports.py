@@ -26,15 +26,26 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_sales_facts(spark: SparkSession, root: str, path: str) -> int:
-    """Replace the sales fact table in ``path``, one partition per day; return its rows."""
-    return sinks.write_prepared(_facts(spark, root), path)
+    """Replace the sales fact table in ``path``, one partition per day; return its rows.
+
+    Readers (``read_sales_facts``) see the new table once it is whole.
+    """
+    return sinks.write_snapshot(_facts(spark, root), path)
+
+
+def read_sales_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The sales fact table in ``path`` as of its last whole write."""
+    snapshot = sinks.snapshot_path(spark, path)
+    if snapshot is None:
+        raise FileNotFoundError(f"no sales facts were ever stored in {path}")
+    return spark.read.schema(FACTS_SCHEMA).parquet(snapshot).select(*sales.FACT_COLUMNS)
 
 
 def sales_facts(spark: SparkSession, root: str) -> DataFrame:
     """Store the sales facts in a fresh table and read them back."""
     path = fresh_dir(spark, "sales-facts")
     store_sales_facts(spark, root, path)
-    return spark.read.schema(FACTS_SCHEMA).parquet(path).select(*sales.FACT_COLUMNS)
+    return read_sales_facts(spark, path)
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
