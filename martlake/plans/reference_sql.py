@@ -673,6 +673,11 @@ sales_facts AS (
 
 SALES_FACTS = _with(*_ALL, _CATEGORIES, _SALES_FACTS) + "SELECT * FROM sales_facts"
 
+SALES_FACTS_LOOKUP = _with(*_ALL, _CATEGORIES, _SALES_FACTS) + " UNION ALL ".join(
+    f"SELECT '{column}' AS looked_up, * FROM sales_facts WHERE {column} = (SELECT min({column}) FROM sales_facts)"
+    for column in ("seller_id", "product_id", "customer_unique_id")
+)
+
 SALES_CUBE = (
     _with(*_ALL, _CATEGORIES, _SALES_FACTS)
     + """,
@@ -776,6 +781,7 @@ BY_REPORT: dict[str, str] = {
     "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE,
     "heavy_hitter_sellers": HEAVY_HITTER_SELLERS,
     "sales_facts": SALES_FACTS,
+    "sales_facts_lookup": SALES_FACTS_LOOKUP,
     "sales_cube": SALES_CUBE,
     "revenue_restatements": REVENUE_RESTATEMENTS,
     "category_repeat_rate": CATEGORY_REPEAT_RATE,

@@ -15,7 +15,8 @@ FACTS_SCHEMA = (
 )
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
+def current_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every current order line with its order, buyer and category."""
     t = Landing(spark, root)
     return sales.sales_facts(
         t.current_order_lines(),
@@ -30,7 +31,7 @@ def store_sales_facts(spark: SparkSession, root: str, path: str) -> int:
 
     Readers (``read_sales_facts``) see the new table once it is whole.
     """
-    return sinks.write_snapshot(_facts(spark, root), path)
+    return sinks.write_snapshot(current_facts(spark, root), path)
 
 
 def read_sales_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +51,7 @@ def sales_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
     """Sales by month, state and category with every subtotal."""
-    return sales.sales_cube(_facts(spark, root))
+    return sales.sales_cube(current_facts(spark, root))
 
 
 def revenue_restatements(spark: SparkSession, root: str, closing_day: int = 5) -> DataFrame:

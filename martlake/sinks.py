@@ -34,24 +34,33 @@ def _rows(obs: Observation) -> int:
         return 0
 
 
-def write_prepared(df: DataFrame, path: str, partition_column: str | None = DATE_REF) -> int:
+def write_prepared(
+    df: DataFrame, path: str, partition_column: str | None = DATE_REF, order: tuple[str, ...] = (), **options: str
+) -> int:
     """Replace a prepared table in full; return the rows written.
 
     A table with a ``date_ref`` column is stored one folder per day, NULL
     days in the default partition. Rows are rebalanced on the day first, so
     a day is written by few tasks (few files) yet a very large day is still
-    split by adaptive execution.
+    split by adaptive execution. With an ``order``, which starts with the
+    partition column, files hold successive ranges of the rows in that order.
+    ``options`` go to the Parquet writer.
     """
+    if order:  # rows are counted after they are ranged: finding the ranges reads some of them twice
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     observed, obs = _observed(df, "prepared")
-    if partition_column and partition_column in df.columns:
+    if order:
+        observed.write.mode("overwrite").options(**options).partitionBy(partition_column or []).parquet(path)
+    elif partition_column and partition_column in df.columns:
         (
             observed.hint("rebalance", partition_column)
             .write.mode("overwrite")
+            .options(**options)
             .partitionBy(partition_column)
             .parquet(path)
         )
     else:
-        observed.write.mode("overwrite").parquet(path)
+        observed.write.mode("overwrite").options(**options).parquet(path)
     return _rows(obs)
 
 
@@ -71,17 +80,19 @@ def snapshot_path(spark: SparkSession, path: str) -> str | None:
     return None if name is None else f"{path}/snapshots/{name}"
 
 
-def write_snapshot(df: DataFrame, path: str, partition_column: str | None = DATE_REF) -> int:
+def write_snapshot(
+    df: DataFrame, path: str, partition_column: str | None = DATE_REF, order: tuple[str, ...] = (), **options: str
+) -> int:
     """Replace a table by a new snapshot, which readers see only once it is whole; return the rows written.
 
     A run that stops halfway leaves the table as it was. Earlier snapshots
     stay until whoever owns the folder removes them. One run at a time may
-    write a table.
+    write a table. ``order`` and ``options`` are those of ``write_prepared``.
     """
     spark, path = df.sparkSession, path.rstrip("/")
     seq, _ = _last_snapshot(spark, path)
     name = uuid.uuid4().hex
-    rows = write_prepared(df, f"{path}/snapshots/{name}", partition_column)
+    rows = write_prepared(df, f"{path}/snapshots/{name}", partition_column, order, **options)
     commit = spark.range(1).select(F.lit(seq + 1).cast("bigint").alias("seq"), F.lit(name).alias("snapshot"))
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return rows

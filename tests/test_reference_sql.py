@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from martlake.contracts import ContractError
-from martlake.plans import customer_reports, merge_jobs, prepare_jobs, reports, sales_reports, warehouse
+from martlake.plans import customer_reports, merge_jobs, prepare_jobs, reports, sales_lookup, sales_reports, warehouse
 from martlake.plans.reference_sql import BY_REPORT
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
@@ -48,6 +48,7 @@ REPORTS = {
     "seller_delivery_performance": reports.seller_delivery_performance,
     "heavy_hitter_sellers": reports.heavy_hitter_sellers,
     "sales_facts": sales_reports.sales_facts,
+    "sales_facts_lookup": sales_lookup.sales_facts_lookup,
     "sales_cube": sales_reports.sales_cube,
     "revenue_restatements": sales_reports.revenue_restatements,
     "category_repeat_rate": sales_reports.category_repeat_rate,
