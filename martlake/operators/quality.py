@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from martlake.contracts import Contract
 from martlake.functions.parsing import clean_status, utc_date
 from martlake.functions.text import city_key, clean_state, padded_zip
 from martlake.operators.prepare import BAD_FIELDS, DATE_REF, TECH_UPDATE
-from martlake.operators.ranking import POSITION, global_position, previous_in_group
 from martlake.sources.landing import FILE_TIME, SOURCE_FILE
 
 
@@ -158,28 +157,17 @@ def late_arrivals(prepared_purchases: DataFrame, min_lag_days: int = 2) -> DataF
     return timed.filter(F.col(DATE_REF).isNotNull() & (F.col("lag_days") > min_lag_days))
 
 
-def rank_within_group(df: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
-    """1-based rank of each row within its group, in ``order`` (which must be total).
+def order_status_history(prepared_purchases: DataFrame) -> DataFrame:
+    """Each order's cleaned status at every landing time, numbered in time order.
 
-    Positions are taken over the whole table, so a group with a third of all
-    rows is spread over many tasks; a group's rank is its position minus the
-    group's first position.
+    A window per order is safe even for a hot one: it has one row for each
+    landing time, however often the order landed then.
     """
-    positioned = global_position(df, [F.col(g) for g in group] + order)
-    starts = positioned.groupBy(*group).agg(F.min(POSITION).alias("_start"))
-    starts = starts.select(*[F.col(g).alias(f"_s_{g}") for g in group], "_start")
-    cond = [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group]
-    joined = positioned.join(starts, cond)
-    return joined.select(*df.columns, (F.col(POSITION) - F.col("_start") + 1).cast("int").alias(name))
-
-
-def order_status_history(prepared_purchases: DataFrame) -> DataFrame:
-    """Each order's cleaned status at every landing time, numbered in time order."""
     versions = prepared_purchases.groupBy("order_id", TECH_UPDATE).agg(
         F.any_value(clean_status(F.col("order_status"))).alias("order_status")
     )
-    ranked = rank_within_group(versions, ["order_id"], [F.col(TECH_UPDATE)], "seq")
-    return ranked.select("order_id", F.col(TECH_UPDATE).alias("changed_at"), "seq", "order_status")
+    in_time = F.row_number().over(Window.partitionBy("order_id").orderBy(TECH_UPDATE))
+    return versions.select("order_id", F.col(TECH_UPDATE).alias("changed_at"), in_time.alias("seq"), "order_status")
 
 
 ADDRESS_FIELDS = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
@@ -190,24 +178,19 @@ def accounts_address_history(prepared_accounts: DataFrame) -> DataFrame:
 
     A version is a maximal run of landings with the same person and address
     (exact text, NULLs equal); it is valid from its first landing to the next
-    version's first landing.
+    version's first landing. An account has one row for each landing time, so
+    both windows stay small and share one shuffle.
     """
     landings = prepared_accounts.select("customer_id", TECH_UPDATE, *ADDRESS_FIELDS).dropDuplicates(
         ["customer_id", TECH_UPDATE]
     )
-    with_prev = previous_in_group(landings, ["customer_id"], [F.col(TECH_UPDATE)], list(ADDRESS_FIELDS) + [TECH_UPDATE])
-    same = F.col(f"prev_{TECH_UPDATE}").isNotNull()
-    for f in ADDRESS_FIELDS:
-        same = same & F.col(f).eqNullSafe(F.col(f"prev_{f}"))
-    starts = with_prev.filter(~same).select("customer_id", TECH_UPDATE, *ADDRESS_FIELDS)
-    with_next = previous_in_group(starts, ["customer_id"], [F.col(TECH_UPDATE).desc()], [TECH_UPDATE])
-    return with_next.select(
-        "customer_id",
-        *ADDRESS_FIELDS,
-        F.col(TECH_UPDATE).alias("valid_from"),
-        F.col(f"prev_{TECH_UPDATE}").alias("valid_to"),
-        F.col(f"prev_{TECH_UPDATE}").isNull().alias("is_current"),
-    )
+    in_time = Window.partitionBy("customer_id").orderBy(TECH_UPDATE)
+    address = F.struct(*ADDRESS_FIELDS)
+    starts = landings.withColumn("_before", F.lag(address).over(in_time)).filter(~address.eqNullSafe(F.col("_before")))
+    next_start = F.lead(TECH_UPDATE).over(in_time)
+    return starts.select(
+        "customer_id", *ADDRESS_FIELDS, F.col(TECH_UPDATE).alias("valid_from"), next_start.alias("valid_to")
+    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def city_name_variants(prepared_accounts: DataFrame) -> DataFrame:

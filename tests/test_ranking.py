@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.operators.catalog import group_medians
-from martlake.operators.quality import rank_within_group
-from martlake.operators.ranking import POSITION, global_position, previous_in_group
+from martlake.operators.ranking import POSITION, global_position, previous_in_group, rank_within_group
 
 
 @pytest.fixture(scope="module")
