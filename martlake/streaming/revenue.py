@@ -101,7 +101,7 @@ def revenue_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """State with several variables for each key needs RocksDB; a query keeps the setting it starts with."""
     before = spark.conf.get(_PROVIDER)
     spark.conf.set(_PROVIDER, _ROCKSDB)
@@ -117,7 +117,7 @@ def start_daily_revenue(
     """Append the changes of each batch to ``output``."""
     changes = revenue_changes(orders, lines)
     writer = changes.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    with _rocksdb_state(orders.sparkSession):
+    with rocksdb_state(orders.sparkSession):
         return _trigger(writer, trigger).start(output)
 
 
