@@ -7,78 +7,62 @@ the order has added to its day so far is taken back and its new amounts are
 added. The stream therefore emits changes, which ``daily_revenue`` sums up.
 Amounts are decimals, so what is taken back cancels exactly.
 
-A line is one entry of the state, so an order may have any number of them.
+The orders are followed in groups (``keyed_state``), and a batch emits one
+change for each group and day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import datetime as dt
 from decimal import Decimal
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from martlake.operators.current import ORDER_LINE_TIE_BREAK
 from martlake.operators.prepare import DATE_REF, TECH_UPDATE
 from martlake.streaming.ingest import _trigger
+from martlake.streaming.keyed_state import follow_keys, rocksdb_state
 
 CHANGES_SCHEMA = f"{DATE_REF} date, nb_orders bigint, nb_lines bigint, revenue decimal(38,10)"
 _AMOUNT = "decimal(38,10)"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _rank(version: tuple) -> list[tuple[bool, Any]]:
-    """Orders versions of a line as the current table does: NULL comes lowest."""
-    return [(value is not None, value) for value in version]
-
-
-class OrderRevenue(StatefulProcessor):
-    """Follows one order and emits what changes on its day."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.order = handle.getValueState(
-            "order", f"{TECH_UPDATE} bigint, {DATE_REF} date, nb_lines bigint, revenue {_AMOUNT}"
-        )
-        self.lines = handle.getMapState(
-            "lines",
-            "order_item_id int",
-            f"{TECH_UPDATE} bigint, price double, product_id string, seller_id string, "
-            f"shipping_limit_date bigint, freight_value string, amount {_AMOUNT}",
-        )
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        landed, day, nb_lines, revenue = self.order.get() or (None, None, 0, Decimal(0))
-        before = day, nb_lines, revenue
-        for row in rows:
-            if row.order_item_id is None:
-                if landed is None or row[TECH_UPDATE] >= landed:
-                    landed, day = row[TECH_UPDATE], row[DATE_REF]
-                continue
-            item = (row.order_item_id,)
-            version = tuple(row[c] for c in ORDER_LINE_TIE_BREAK)
-            known = self.lines.getValue(item) if self.lines.containsKey(item) else None
-            if known is None or _rank(version) > _rank(tuple(known)[:-1]):
-                amount = row.amount or Decimal(0)
-                nb_lines += known is None
-                revenue += amount - (known[-1] if known else 0)
-                self.lines.updateValue(item, (*version, amount))
-        self.order.update((landed, day, nb_lines, revenue))
-        return self._changes(before, (day, nb_lines, revenue))
-
-    @staticmethod
-    def _changes(before: tuple, after: tuple) -> Iterator[Row]:
-        if before == after:
-            return
-        for sign, (day, nb_lines, revenue) in ((-1, before), (1, after)):
-            if day is not None:
-                yield Row(date_ref=day, nb_orders=sign, nb_lines=sign * nb_lines, revenue=sign * revenue)
-
-    def close(self) -> None:
-        pass
+_FOLLOWED = ["order_id", "landed", DATE_REF, "is_line", "order_item_id", "price", "amount"]
+
+
+def _follow_orders(orders: dict[str, tuple], rows: pd.DataFrame) -> pd.DataFrame:
+    """Update the records of some orders and return what changes on their days.
+
+    A record has the order's update time, day and revenue, and its lines: by
+    item number the update time, price and amount of the current version.
+    """
+    before: dict[str, tuple] = {}
+    for order, landed, day, is_line, item, price, amount in rows[_FOLLOWED].itertuples(index=False, name=None):
+        known = orders.get(order) or (None, None, Decimal(0), {})
+        if order not in before:
+            before[order] = known[1], len(known[3]), known[2]
+        seen, current_day, revenue, lines = known
+        if not is_line:
+            if seen is None or landed >= seen:
+                seen, current_day = landed, day
+        elif item not in lines or (landed, price) > lines[item][:2]:
+            amount = amount or Decimal(0)
+            revenue += amount - (lines[item][2] if item in lines else 0)
+            lines[item] = landed, price, amount
+        orders[order] = seen, current_day, revenue, lines
+    days: dict[dt.date, list] = {}
+    for order, old in before.items():
+        _, day, revenue, lines = orders[order]
+        new = day, len(lines), revenue
+        if new == old:
+            continue
+        for sign, (on, nb_lines, total) in ((-1, old), (1, new)):
+            if on is not None:
+                sums = days.setdefault(on, [0, 0, Decimal(0)])
+                sums[0] += sign
+                sums[1] += sign * nb_lines
+                sums[2] += sign * total
+    return pd.DataFrame([(day, *sums) for day, sums in days.items()], columns=[DATE_REF, "nb_orders", "nb_lines", "revenue"])
 
 
 def revenue_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -87,28 +71,28 @@ def revenue_changes(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Prices too large for the amounts, of 10^28 or more, count as none.
     """
     # Times are microseconds, which compare alike in every time zone.
-    landed = F.unix_micros(TECH_UPDATE)
+    landed = F.unix_micros(TECH_UPDATE).alias("landed")
+    # Of versions that landed together the dearest is current, as in the current lines; NULL comes lowest, NaN highest.
+    price = F.when(F.isnan("price"), float("inf")).otherwise(F.coalesce("price", F.lit(float("-inf"))))
     numbered = lines.filter(F.col("order_item_id").isNotNull()).select(
-        "order_id", "order_item_id", *ORDER_LINE_TIE_BREAK, F.col("price").try_cast(_AMOUNT).alias("amount")
+        "order_id",
+        landed,
+        F.lit(None).cast("date").alias(DATE_REF),
+        F.lit(True).alias("is_line"),
+        "order_item_id",
+        price.alias("price"),
+        F.col("price").try_cast(_AMOUNT).alias("amount"),
     )
-    both = orders.select("order_id", landed.alias(TECH_UPDATE), DATE_REF).unionByName(
-        numbered.withColumns({TECH_UPDATE: landed, "shipping_limit_date": F.unix_micros("shipping_limit_date")}),
-        allowMissingColumns=True,
+    bought = orders.select(
+        "order_id",
+        landed,
+        DATE_REF,
+        F.lit(False).alias("is_line"),
+        F.lit(0).alias("order_item_id"),
+        F.lit(0.0).alias("price"),
+        F.lit(None).cast(_AMOUNT).alias("amount"),
     )
-    return both.groupBy("order_id").transformWithState(
-        statefulProcessor=OrderRevenue(), outputStructType=CHANGES_SCHEMA, outputMode="Append", timeMode="None"
-    )
-
-
-@contextmanager
-def rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """State with several variables for each key needs RocksDB; a query keeps the setting it starts with."""
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PROVIDER, before)
+    return follow_keys(bought.unionByName(numbered), "order_id", _follow_orders, CHANGES_SCHEMA)
 
 
 def start_daily_revenue(

@@ -12,6 +12,7 @@ from martlake.contracts import Contract, Field
 from martlake.operators.prepare import prepare
 from martlake.sources.landing import FILE_TIME, SOURCE_FILE
 from martlake.streaming import ingest, revenue
+from martlake.streaming.keyed_state import KEY_GROUPS
 
 ORDERS = Contract("purchases", (Field("order_id", "string", True), Field("order_purchase_timestamp", "string", False, True)))
 LINES = Contract(
@@ -70,3 +71,15 @@ def test_daily_revenue_in_any_landing_order(spark, tmp_path, waves):
         revenue.start_daily_revenue(*streams, output, str(tmp_path / "checkpoint")).awaitTermination()
     changes = spark.read.schema(revenue.CHANGES_SCHEMA).parquet(output)
     assert sorted(tuple(r) for r in revenue.daily_revenue(changes).collect()) == [APRIL_1, APRIL_2]
+
+
+def test_state_entries_do_not_grow_with_the_orders(spark, tmp_path):
+    times = "timestamp '2021-05-05' AS tech_update_date"
+    spark.range(1500).selectExpr("string(id) AS order_id", times, "date '2021-04-01' AS date_ref").write.parquet(str(tmp_path / "o"))
+    spark.range(1500).selectExpr("string(id) AS order_id", "1 AS order_item_id", times, "0.5D AS price").write.parquet(str(tmp_path / "l"))
+    streams = [spark.readStream.schema(spark.read.parquet(str(tmp_path / t)).schema).parquet(str(tmp_path / t)) for t in "ol"]
+    query = revenue.start_daily_revenue(*streams, str(tmp_path / "changes"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= KEY_GROUPS
+    changes = spark.read.schema(revenue.CHANGES_SCHEMA).parquet(str(tmp_path / "changes"))
+    assert [tuple(r) for r in revenue.daily_revenue(changes).collect()] == [(dt.date(2021, 4, 1), 1500, 1500, 750.0)]
