@@ -20,19 +20,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in the languages that the documents are labelled with.
+    """Documents whose language is identified as one that the documents are labelled with.
 
-    A text goes when its words fit these languages clearly worse than nearly
-    all labelled texts do: a letter is e times less likely than in the worst
-    thousandth of them. So do texts without letters. Where no document is
+    Every text gets the language of the spans that hold most of its letters.
+    One without letters has no language and goes. As the nearest language is
+    named for any other text, it also goes when its spans fit their languages
+    clearly worse than nearly all labelled texts do: a letter is e times less
+    likely than in the worst thousandth of them. Where no document is
     labelled there is nothing to judge by, and all stay.
     """
     model = languages.learn_languages(docs, "text", "lang", "doc_id")
     if not model.languages:
         return docs
-    fit = languages.fit_of(F.col("text"), model)
-    worst = docs.filter(F.col("lang").isNotNull()).select(fit.alias("fit")).agg(F.percentile_approx("fit", 0.001, 100_000)).first()[0]
-    return docs.filter(fit >= F.lit(worst).cast("double") - 1.0)
+    found = languages.language_of(F.col("text"), model)
+    worst = docs.filter(F.col("lang").isNotNull()).select(found["fit"].alias("fit")).agg(F.percentile_approx("fit", 0.001, 100_000)).first()[0]
+    return docs.filter(found["lang"].isin(*model.languages) & (found["fit"] >= F.lit(worst).cast("double") - 1.0))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,11 +144,11 @@ def _word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np
     return scores, np.add.reduceat(letter, word_starts, dtype=np.int64), words
 
 
-def label_spans(texts: list[str], model: LanguageModel, switching_penalty: float) -> list[list[tuple[int, int, int]]]:
-    """For each text its spans: language number, first word, number of letters. Texts without letters have none."""
+def label_spans(texts: list[str], model: LanguageModel, switching_penalty: float) -> list[list[tuple[int, int, int, float]]]:
+    """For each text its spans: language number, first word, number of letters, log-probability. Texts without letters have none."""
     parts = [_word_scores(chunk, model) for chunk in chunks(texts, SCORED_CHARS)]
     scores, letters, words = (np.concatenate(p) for p in zip(*parts, strict=True))
-    spans: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    spans: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
     if not len(scores):
         return spans
     labels = best_path(scores, words, switching_penalty)
@@ -157,12 +157,18 @@ def label_spans(texts: list[str], model: LanguageModel, switching_penalty: float
     new_span[bounds[bounds < len(labels)]] = True
     span_starts = np.flatnonzero(new_span)
     span_letters = np.add.reduceat(letters, span_starts)
+    span_scores = np.add.reduceat(scores[np.arange(len(labels)), labels], span_starts, dtype=np.float64)
     of_text = np.searchsorted(bounds, span_starts, side="right") - 1
     first_words = span_starts - bounds[of_text]
-    for i, label, first, size in zip(
-        of_text.tolist(), labels[span_starts].tolist(), first_words.tolist(), span_letters.tolist(), strict=True
+    for i, *span in zip(
+        of_text.tolist(),
+        labels[span_starts].tolist(),
+        first_words.tolist(),
+        span_letters.tolist(),
+        span_scores.tolist(),
+        strict=True,
     ):
-        spans[i].append((label, first, size))
+        spans[i].append(tuple(span))
     return spans
 
 
@@ -181,7 +187,12 @@ def chunks(texts: list[str], most: int) -> Iterator[list[str]]:
 
 
 def language_of(text: Column, model: LanguageModel, switching_penalty: float = 12.0) -> Column:
-    """A struct: ``lang``, ``score`` (its share of the letters) and ``spans`` (lang, first_word, letters).
+    """A struct: ``lang``, ``score`` (its share of the letters), ``spans`` (lang, first_word, letters) and ``fit``.
+
+    ``fit`` is the log-probability of a letter, on average, when each span is
+    read in its own language; so texts in several learned languages fit too,
+    and letters of a script that no learned language uses fit worst. It is
+    NULL for texts without spans.
 
     A text that is NULL, empty or without a letter is ``und`` with score 0
     and no spans; so is every text when no language was learned. A text whose
@@ -190,9 +201,9 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
     """
     names = model.languages
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("letters", pa.int32())])
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span)), ("fit", pa.float64())])
 
-    @F.arrow_udf("lang: string, score: double, spans: array<struct<lang: string, first_word: int, letters: int>>")
+    @F.arrow_udf("lang: string, score: double, spans: array<struct<lang: string, first_word: int, letters: int>>, fit: double")
     def identify(column: pa.Array) -> pa.Array:
         found = []
         texts = [t or "" for t in column.to_pylist()]
@@ -212,35 +223,10 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
                     {
                         "lang": names[best],
                         "score": float(totals[best] / totals.sum()),
-                        "spans": [{"lang": names[n], "first_word": w, "letters": size} for n, w, size in spans],
+                        "spans": [{"lang": names[n], "first_word": w, "letters": size} for n, w, size, _ in spans],
+                        "fit": sum(s[3] for s in spans) / float(totals.sum()),
                     }
                 )
         return pa.array(found, kind)
 
     return identify(text)
-
-
-def fit_of(text: Column, model: LanguageModel) -> Column:
-    """How well the words fit the learned languages: their best log-probability, a letter on average.
-
-    Each word counts under the language that suits it best, so texts in
-    several learned languages fit too. Letters of a script that no learned
-    language uses fit worst. NULL for texts without letters, and when no
-    language was learned.
-    """
-
-    @F.arrow_udf("double")
-    def fit(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        if not model.languages:
-            return pa.nulls(len(texts), pa.float64())
-        found: list[float | None] = []
-        for chunk in chunks(texts, SCORED_CHARS):
-            scores, letters, words = _word_scores(chunk, model)
-            of_text = np.repeat(np.arange(len(chunk)), words)
-            totals = np.bincount(of_text, scores.max(1), len(chunk))
-            sizes = np.bincount(of_text, letters, len(chunk))
-            found += [total / size if size else None for total, size in zip(totals.tolist(), sizes.tolist(), strict=True)]
-        return pa.array(found, pa.float64())
-
-    return fit(text)

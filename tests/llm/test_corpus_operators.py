@@ -146,6 +146,10 @@ def test_languages(spark, odd):
     mixed = spark.createDataFrame([(1, f"{en} {en} {en} {xx} {xx}")], "doc_id long, text string")
     found = mixed.select(languages.language_of(F.col("text"), model).alias("f")).select("f.*").first()
     assert found.lang == "en" and [s.lang for s in found.spans] == ["en", "xx"] and found.spans[1].first_word == 21
+    # Each span is read in its own language, so both languages fit; text in neither fits worse.
+    other = spark.createDataFrame([("бвгд ежзи",), ("oooo uuuu",), ("1 2",)], "text string")
+    fits = [r[0] for r in other.select(languages.language_of(F.col("text"), model)["fit"]).collect()]
+    assert max(fits[:2]) < found.fit < 0 and fits[2] is None
     labels = by_id(odd.select("doc_id", languages.language_of(F.col("text"), model)["lang"].alias("l")), "l")
     assert [i for i, name in labels.items() if name == "und"] == [0, 1, 2, 9]
     nothing = languages.learn_languages(odd.limit(0), "text", "lang", "doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -28,6 +29,19 @@ def test_language_stage_drops_texts_in_other_languages(spark):
     assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
 
 
+def test_language_stage_identifies_the_language_of_each_text(spark, monkeypatch):
+    rows = [(i, " ".join(GERMAN if i % 2 else ENGLISH), "de" if i % 2 else "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    identify = corpus_pipeline.languages.language_of
+
+    def german_unnamed(text, model):
+        found = identify(text, model)
+        return found.withField("lang", F.when(found["lang"] != "de", found["lang"]).otherwise("und"))
+
+    monkeypatch.setattr(corpus_pipeline.languages, "language_of", german_unnamed)
+    assert {r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"en"}
+
+
 def test_language_stage_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, "any text", None), (2, "1 2 3", None)], "doc_id long, text string, lang string")
     assert corpus_pipeline.known_language(spark, docs, "").count() == 2
