@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -77,3 +78,13 @@ def test_persons_with_nearly_all_products(spark, monkeypatch, broadcast):
 
 def test_no_purchases(spark):
     assert recommend_products(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_candidates_are_shuffled_by_person_alone(spark, capsys):
+    rows = [(f"p{i % 7}", f"x{i % 5}", dt.date(2021, 1, 1 + i % 28)) for i in range(60)]
+    purchases = spark.createDataFrame(rows, "customer_unique_id string, product_id string, date_ref date")
+    capsys.readouterr()
+    recommendations.recommend_products(purchases).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(customer_unique_id" in plan
+    assert not re.search(r"hashpartitioning\(customer_unique_id#\d+, product_id", plan)
