@@ -57,7 +57,8 @@ class CurrentTable:
         if day is None:
             merged = upsert_latest(self.read(), rows, self.keys, self.order)
             return store.commit(store.write(_TABLE, merged, None, [None]), files)
-        updates = stored(latest_by_key(rows, self.keys, self.order), "updates")
+        # Joined by the keys they are grouped by, so the updates are shuffled once, and stored once.
+        updates = latest_by_key(rows, self.keys, self.order)
         winning = stored(winning_updates(updates, self.read(), self.keys, self.order, day), "winning-updates")
         days = changed_days(winning, day)
         if not days:
