@@ -58,9 +58,8 @@ _PLANE = np.repeat(_SCRIPTS, np.diff(np.append(_STARTS, 0x110000)))
 
 UNDETERMINED = "und"
 TRIGRAM_BUCKETS = 1 << 16
-#: Characters that are scored, and that are labelled, at a time; they bound a worker's memory.
-SCORED_CHARS = 1_000_000
-LABELLED_CHARS = 16_000_000
+#: Characters that are labelled at a time; they bound a worker's memory.
+LABELLED_CHARS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -145,9 +144,23 @@ def _word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np
 
 
 def label_spans(texts: list[str], model: LanguageModel, switching_penalty: float) -> list[list[tuple[int, int, int, float]]]:
-    """For each text its spans: language number, first word, number of letters, log-probability. Texts without letters have none."""
-    parts = [_word_scores(chunk, model) for chunk in chunks(texts, SCORED_CHARS)]
-    scores, letters, words = (np.concatenate(p) for p in zip(*parts, strict=True))
+    """For each text its spans: language number, first word, number of letters, log-probability. Texts without letters have none.
+
+    Texts of about the same length are labelled together, because that takes
+    as many steps as the longest of them has words.
+    """
+    by_length = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+    spans: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
+    done = 0
+    for chunk in chunks([texts[i] for i in by_length], LABELLED_CHARS):
+        for i, found in enumerate(_chunk_spans(chunk, model, switching_penalty), done):
+            spans[by_length[i]] = found
+        done += len(chunk)
+    return spans
+
+
+def _chunk_spans(texts: list[str], model: LanguageModel, switching_penalty: float) -> list[list[tuple[int, int, int, float]]]:
+    scores, letters, words = _word_scores(texts, model)
     spans: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
     if not len(scores):
         return spans
@@ -209,24 +222,23 @@ def language_of(text: Column, model: LanguageModel, switching_penalty: float = 1
         texts = [t or "" for t in column.to_pylist()]
         if not names:
             return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []} for _ in texts], kind)
-        for chunk in chunks(texts, LABELLED_CHARS):
-            for one, spans in zip(chunk, label_spans(chunk, model, switching_penalty), strict=True):
-                if not any(map(str.isalpha, one)):
-                    found.append({"lang": UNDETERMINED, "score": 0.0, "spans": []})
-                    continue
-                if not spans:
-                    found.append({"lang": names[0], "score": 0.0, "spans": []})
-                    continue
-                totals = np.bincount([s[0] for s in spans], [s[2] for s in spans], len(names))
-                best = int(totals.argmax())
-                found.append(
-                    {
-                        "lang": names[best],
-                        "score": float(totals[best] / totals.sum()),
-                        "spans": [{"lang": names[n], "first_word": w, "letters": size} for n, w, size, _ in spans],
-                        "fit": sum(s[3] for s in spans) / float(totals.sum()),
-                    }
-                )
+        for one, spans in zip(texts, label_spans(texts, model, switching_penalty), strict=True):
+            if not any(map(str.isalpha, one)):
+                found.append({"lang": UNDETERMINED, "score": 0.0, "spans": []})
+                continue
+            if not spans:
+                found.append({"lang": names[0], "score": 0.0, "spans": []})
+                continue
+            totals = np.bincount([s[0] for s in spans], [s[2] for s in spans], len(names))
+            best = int(totals.argmax())
+            found.append(
+                {
+                    "lang": names[best],
+                    "score": float(totals[best] / totals.sum()),
+                    "spans": [{"lang": names[n], "first_word": w, "letters": size} for n, w, size, _ in spans],
+                    "fit": sum(s[3] for s in spans) / float(totals.sum()),
+                }
+            )
         return pa.array(found, kind)
 
     return identify(text)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -156,6 +157,19 @@ def test_languages(spark, odd):
     assert odd.select(languages.language_of(F.col("text"), nothing)["lang"].alias("l")).distinct().collect()[0].l == "und"
 
 
+def test_labelling_takes_little_memory_beside_the_texts():
+    texts = [sentence(i, 1 + i % 700) for i in range(2000)]
+    rng = np.random.default_rng(5)
+    trigrams = np.log(rng.random((4, languages.TRIGRAM_BUCKETS))).astype(np.float32)
+    model = languages.LanguageModel(("a", "b", "c", "d"), trigrams, np.ones((256, 4), bool))
+    tracemalloc.start()
+    found = languages.label_spans(texts, model, 1000.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * sum(map(len, texts))
+    assert found[::99] == [languages.label_spans([t], model, 1000.0)[0] for t in texts[::99]]
+
+
 def test_best_path_is_the_best_of_all_paths():
     from itertools import product
 
