@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.operators.prepare import DATE_REF
-from martlake.session import stored
+from martlake.session import shared_dir, stored
 
 ROW_ORDER = "_row_order"
 
@@ -174,13 +174,15 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> int:
     """Replace an exported report, CSV with a header; return its rows.
 
     ``single_file`` gathers the rows into one file in their current order.
-    The report is finished in parallel first, so the task that writes the
-    file only copies rows; ``df`` may come from ``finished`` already. Reports
-    too large for one file pass ``False``.
+    The report is finished in parallel first, sorting included, so the task
+    that writes the file only copies rows, part after part, and holds none;
+    ``df`` may come from ``finished`` already. Reports too large for one file
+    pass ``False``.
     """
     if single_file:
-        rows = df if ROW_ORDER in df.columns else finished(df, "report")
-        df = rows.coalesce(1).sortWithinPartitions(ROW_ORDER).drop(ROW_ORDER)
+        shared_dir(df.sparkSession)  # the checkpoint goes there; unlike stored files, its parts are read in their order
+        rows = df.orderBy(ROW_ORDER).drop(ROW_ORDER) if ROW_ORDER in df.columns else df
+        df = rows.checkpoint().coalesce(1)
     observed, obs = _observed(_csv_ready(df), "report")
     observed.write.mode("overwrite").option("header", True).csv(path)
     return _rows(obs)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from martlake import sinks
 from martlake.operators.current import latest_by_key, upsert_latest
 from martlake.plans.current_tables import current_table_for, load_new_files
 from martlake.plans.models import Model, ModelError, ModelRun, Step, run_model
@@ -112,3 +113,16 @@ def test_incremental_load_survives_a_stop_before_commit(spark, tmp_path):
     expected = sorted(landing.current_purchases().collect())
     assert sorted(table.read().select(*landing.current_purchases().columns).collect()) == expected
     assert table.loaded_files().count() == landed.select("source_file").distinct().count()
+
+
+def test_a_report_is_sorted_before_one_task_writes_its_file(spark, tmp_path, monkeypatch, capsys):
+    ready = sinks._csv_ready
+    monkeypatch.setattr(sinks, "_csv_ready", lambda df: (df.explain(), ready(df))[1])
+    rows = spark.range(5000).repartition(7).orderBy(F.desc("id"))
+    for number, report in enumerate((rows, sinks.finished(rows, "test-report"))):
+        path = tmp_path / str(number)
+        assert sinks.write_report(report, str(path)) == 5000
+        plan = capsys.readouterr().out
+        assert "Coalesce 1" in plan and "Sort" not in plan
+        (file,) = path.glob("*.csv")
+        assert file.read_text().split() == ["id", *map(str, range(4999, -1, -1))]
