@@ -93,8 +93,9 @@ def differences(pairs: DataFrame) -> DataFrame:
         total = F.size("_left") + F.size("_right")
         parts = F.lit(1) if load is None else F.ceil(total / load).cast("int")
         salt = F.lit(0 if load is None else int(1e6 / load))
+        # The first sketches are smaller than the digests, so they are what is shuffled; larger ones are not.
         rows = (
-            waiting.repartition("_id")
+            (waiting if load is None else waiting.repartition("_id"))
             .select("_id", parts.alias("_parts"), F.explode(F.concat("_left", "_right")).alias("_digest"))
             .select("_id", F.pmod(F.xxhash64("_digest", salt), "_parts").alias("_part"), "_digest")
         )
@@ -113,22 +114,22 @@ def differences(pairs: DataFrame) -> DataFrame:
 
 
 def _likeness(left: str, right: str, differing: str) -> Column:
-    """The share of all pieces that both texts have. Two texts without words are alike."""
-    total = F.size(left) + F.size(right)
+    """The share of all pieces that both texts have, from their numbers of pieces. Two texts without words are alike."""
+    total = F.col(left) + F.col(right)
     apart = F.coalesce(F.col(differing), F.lit(0))
     return F.when(total == 0, F.lit(1.0)).otherwise((total - apart) / (total + apart))
 
 
-def _printed(digest_array: str) -> Column:
-    """A fingerprint as text: the number of pieces, then the cells in hexadecimal."""
+def _printed_cells(texts: DataFrame, digest_array: str, name: str) -> DataFrame:
+    """The cells of each text's fingerprint in hexadecimal."""
+    rows = texts.select("_id", F.explode_outer(digest_array).alias("_digest"))
     cells = [F.lpad(F.hex(c), 16, "0") for c in CELLS]
-    return F.concat(F.size(digest_array).cast("string"), F.lit("-"), *cells)
+    return sketches(rows, ["_id"], "_digest").select("_id", F.concat(*cells).alias(name))
 
 
-def _fingerprints(texts: DataFrame, digest_array: str, name: str) -> DataFrame:
-    rows = texts.select("_id", F.explode_outer(digest_array).alias("_digest"))
-    cells = sketches(rows, ["_id"], "_digest")
-    return texts.select("_id", digest_array).join(cells, "_id").select("_id", _printed(digest_array).alias(name))
+def _printed(size: str, cells: str) -> Column:
+    """A fingerprint as text: the number of pieces, then the cells."""
+    return F.concat(F.col(size).cast("string"), F.lit("-"), F.col(cells))
 
 
 def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,17 +180,19 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.expr("max(CASE WHEN _which = 0 THEN _differing END) AS _edited"),
         F.expr("max(CASE WHEN _which = 1 THEN _differing END) AS _next"),
     )
+    sizes = [F.size(digest_array).alias(f"_size{digest_array}") for digest_array in ("_a", "_b", "_c")]
     return (
-        texts.join(_fingerprints(texts, "_a", "fingerprint"), "_id")
-        .join(_fingerprints(texts, "_b", "edited_fingerprint"), "_id")
+        texts.select("_id", "_key", "n_chars", "edited_sha256", *sizes)
+        .join(_printed_cells(texts, "_a", "_cells_a"), "_id")
+        .join(_printed_cells(texts, "_b", "_cells_b"), "_id")
         .join(apart, "_id", "left")
         .select(
             F.col("_key").alias(key),
             "n_chars",
             "edited_sha256",
-            "fingerprint",
-            "edited_fingerprint",
-            _likeness("_a", "_b", "_edited").alias("near_edited"),
-            _likeness("_a", "_c", "_next").alias("near_next"),
+            _printed("_size_a", "_cells_a").alias("fingerprint"),
+            _printed("_size_b", "_cells_b").alias("edited_fingerprint"),
+            _likeness("_size_a", "_size_b", "_edited").alias("near_edited"),
+            _likeness("_size_a", "_size_c", "_next").alias("near_next"),
         )
     )

@@ -297,6 +297,13 @@ def test_fingerprints_find_what_texts_share(spark, odd):
     assert found[4].fingerprint == found[5].fingerprint != found[8].fingerprint
 
 
+def test_fingerprints_shuffle_numbers_of_pieces_instead_of_pieces(odd, capsys):
+    fingerprints.compare_with_edits(odd).explain("formatted")
+    plan = capsys.readouterr().out
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert moved and not [columns for columns in moved if re.search(r"\b_[abc]#", columns)]
+
+
 def test_language_model_scores(spark, odd):
     found = {r.doc_id: r for r in language_model.score_documents(odd, F.col("doc_id") != 4).collect()}
     tokens = [[*(t or "").encode().lower().split(), None] for t in ODD_TEXTS]
