@@ -28,7 +28,6 @@ from martlake.operators import stats
 from martlake.operators.current import ORDER_LINE_TIE_BREAK, latest_by_key, upsert_latest
 from martlake.operators.orders import PERSON, order_facts
 from martlake.operators.prepare import DATE_REF, TECH_UPDATE, prepare
-from martlake.plans.current_tables import changed_days, winning_updates
 from martlake.plans.partition_store import PartitionStore, newly_landed
 from martlake.plans.tables import Landing
 from martlake.session import fresh_dir, stored
@@ -85,10 +84,33 @@ def _latest_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def _with_new_owner(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Accounts that the new rows give an owner, or another one."""
-    before = _latest_accounts(known).select("customer_id", F.col(TECH_UPDATE).alias("_time"), F.col(PERSON).alias("_owner"))
-    newer = F.col("_time").isNull() | (F.col(TECH_UPDATE) >= F.col("_time"))
-    return new.join(before, "customer_id", "left").filter(newer & ~F.col(PERSON).eqNullSafe(F.col("_owner"))).select("customer_id")
+    """Accounts (as hashes) that the new rows may give an owner, or another one: all but those known with this owner alone."""
+    account, owner = F.xxhash64("customer_id").alias("account"), F.xxhash64(PERSON)
+    before = known.groupBy(account).agg(F.min(owner).alias("_least"), F.max(owner).alias("_greatest"))
+    same = F.col("_owner").eqNullSafe(F.col("_least")) & F.col("_owner").eqNullSafe(F.col("_greatest"))
+    return new.select(account, owner.alias("_owner")).join(before, "account", "left").filter(~same).select("account")
+
+
+def _months_concerned(
+    known_orders: DataFrame, known_accounts: DataFrame, orders: DataFrame, lines: DataFrame, accounts: DataFrame
+) -> set[dt.date | None]:
+    """The months of the new orders, and of the known ones that new rows belong to.
+
+    Ids are compared by their hashes, a quarter of their size. Two ids with
+    one hash can only add a month, whose statistics then come out the same.
+    """
+    order, account = F.xxhash64("order_id").alias("order"), F.xxhash64("customer_id").alias("account")
+    landed = orders.select(order).union(lines.select(order)).distinct()
+    months = (
+        orders.select(_MONTH)
+        .union(known_orders.select(order, _MONTH).join(landed, "order", "left_semi").select(_MONTH))
+        .union(
+            known_orders.select(account, _MONTH)
+            .join(_with_new_owner(known_accounts, accounts), "account", "left_semi")
+            .select(_MONTH)
+        )
+    )
+    return {r[0] for r in months.distinct().collect()}
 
 
 def _placed(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -119,48 +141,38 @@ def update_statistics(landing: Landing, store: PartitionStore, before: dt.dateti
     if files.isEmpty():
         return 0
     new = {t: prepare(landed[t][1], landing.contract(t)) for t in _TABLES}
+    nowhere = F.lit(None).cast("date")
     orders = new["purchases"].withColumn(_MONTH, month_start(F.col(DATE_REF))).select(*_ORDERS.fieldNames())
-    orders = stored(latest_by_key(orders, ["order_id"]), "new-orders")
     lines = new["order_lines"].filter(F.col("order_item_id").isNotNull())
-    lines = stored(latest_by_key(lines, _LINE_KEYS, ORDER_LINE_TIE_BREAK), "new-lines")
-    accounts = stored(_latest_accounts(new["accounts"]), "new-accounts")
+    lines = lines.withColumn(_MONTH, nowhere).select(*_LINES.fieldNames())
+    accounts = new["accounts"].withColumn(_MONTH, month_start(utc_date(F.col(TECH_UPDATE)))).select(*_ACCOUNTS.fieldNames())
+
     known_orders = store.read("orders", _ORDERS, _MONTH)
     known_accounts = store.read("accounts", _ACCOUNTS, _MONTH)
+    months = _months_concerned(known_orders, known_accounts, orders, lines, accounts) | {None}
+    landed_months = {r[0] for r in accounts.select(_MONTH).distinct().collect()}
 
-    # Which months change.
-    orders = stored(winning_updates(orders, known_orders, ["order_id"], [TECH_UPDATE], _MONTH), "new-orders")
-    keys = known_orders.select("order_id", "customer_id", _MONTH)
-    concerned = keys.join(lines.select("order_id").distinct(), "order_id", "left_semi").union(
-        keys.join(_with_new_owner(known_accounts, accounts), "customer_id", "left_semi").select(*keys.columns)
-    )
-    months = changed_days(orders, _MONTH) | {r[0] for r in concerned.select(_MONTH).distinct().collect()} | {None}
-
-    # Their current orders and lines. Which line wins does not depend on the month it was stored under.
-    orders = upsert_latest(store.read("orders", _ORDERS, _MONTH, months), orders.select(*_ORDERS.fieldNames()), ["order_id"])
-    orders = stored(orders, "orders-of-changed-months")
-    nowhere = F.lit(None).cast("date")
+    # New rows are merged on their way into the store, and all that follows reads them there.
+    known_accounts = store.read("accounts", _ACCOUNTS, _MONTH, landed_months)
+    accounts = upsert_latest(known_accounts, accounts, ["customer_id", _MONTH])
+    changes = store.write("accounts", accounts, _MONTH, landed_months, gather=False)
+    orders = upsert_latest(store.read("orders", _ORDERS, _MONTH, months), orders, ["order_id"])
+    changes += store.write("orders", orders, _MONTH, months, gather=False)
+    orders = store.read("orders", _ORDERS, _MONTH, months, changes)
+    # Which line wins does not depend on the month it was stored under.
     known_lines = store.read("lines", _LINES, _MONTH, months).withColumn(_MONTH, nowhere)
-    lines = upsert_latest(
-        known_lines, lines.withColumn(_MONTH, nowhere).select(*_LINES.fieldNames()), _LINE_KEYS, ORDER_LINE_TIE_BREAK
-    )
-    lines = stored(_placed(lines, orders), "lines-of-changed-months")
+    lines = upsert_latest(known_lines, lines, _LINE_KEYS, ORDER_LINE_TIE_BREAK)
+    changes += store.write("lines", _placed(lines, orders), _MONTH, months, gather=False)
+    lines = store.read("lines", _LINES, _MONTH, months, changes)
 
-    accounts = accounts.withColumn(_MONTH, month_start(utc_date(F.col(TECH_UPDATE)))).select(*_ACCOUNTS.fieldNames())
-    landed_months = {r[0] for r in accounts.select(_MONTH).distinct().collect()}
-    facts = order_facts(orders, lines, _latest_accounts(known_accounts.unionByName(accounts)))
+    accounts = store.read("accounts", _ACCOUNTS, _MONTH, changes=changes)
+    facts = order_facts(orders, lines, _latest_accounts(accounts))
     statistics = stored(
         stats.daily_customer_stats_of(facts.filter(F.col(DATE_REF).isNotNull())), "statistics-of-changed-months"
     )
     days = {day for day in store.versions("statistics") if day.replace(day=1) in months}
     different = _different_days(store.read("statistics", _STATISTICS, DATE_REF, days), statistics)
-
-    known_accounts = store.read("accounts", _ACCOUNTS, _MONTH, landed_months)
-    changes = [
-        *store.write("orders", orders, _MONTH, months),
-        *store.write("lines", lines, _MONTH, months),
-        *store.write("accounts", upsert_latest(known_accounts, accounts, ["customer_id", _MONTH]), _MONTH, landed_months),
-        *store.write("statistics", statistics.filter(F.col(DATE_REF).isin(*different)), DATE_REF, different),
-    ]
+    changes += store.write("statistics", statistics.filter(F.col(DATE_REF).isin(*different)), DATE_REF, different)
     return store.commit(changes, files)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlake.session import stored
 from martlake.sources.landing import FILE_TIME, SOURCE_FILE
 
 COMMIT_SCHEMA = (
@@ -34,6 +35,8 @@ COMMIT_SCHEMA = (
 )
 FILES_SCHEMA = f"{SOURCE_FILE} string, {FILE_TIME} timestamp"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Ids of random letters and digits take about half the room that they take with the default, snappy.
+_COMPRESSION = "zstd"
 
 #: A date of a table (NULL for rows without one, and for tables not stored by date) and its version, None when emptied.
 Change = tuple[str, dt.date | None, str | None]
@@ -74,9 +77,14 @@ class PartitionStore:
         schema: T.StructType,
         column: str | None = None,
         dates: Collection[dt.date | None] | None = None,
+        changes: Sequence[Change] = (),
     ) -> DataFrame:
-        """A table as of the last commit; of a table stored by ``column``, only the given ``dates`` if there are any given."""
-        versions = self.versions(table)
+        """A table as of the last commit; of a table stored by ``column``, only the given ``dates`` if there are any given.
+
+        ``changes`` are what ``write`` returned and no commit has yet: the table is read as it will be with them.
+        """
+        written = {date: version for name, date, version in changes if name == table}
+        versions = {date: version for date, version in (self.versions(table) | written).items() if version is not None}
         paths = [
             self._folder(table, version)
             + ("" if column is None else f"/{column}={_NO_DATE if date is None else date.isoformat()}")
@@ -89,18 +97,22 @@ class PartitionStore:
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def write(
-        self, table: str, rows: DataFrame, column: str | None, dates: Collection[dt.date | None]
+        self, table: str, rows: DataFrame, column: str | None, dates: Collection[dt.date | None], gather: bool = True
     ) -> list[Change]:
         """Write the new content of ``dates`` (all rows of each) and return the changes to commit.
 
-        A date without rows is emptied.
+        A date without rows is emptied. The rows of a date are gathered first,
+        which gives it few files but shuffles the table once more. Without
+        ``gather`` every task writes a file for each of its dates; that suits
+        a table of few and large dates, such as months.
         """
         version = uuid.uuid4().hex
         folder = self._folder(table, version)
         if column is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=_COMPRESSION)
             return [(table, None, version)]
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        rows = rows.hint("rebalance", column) if gather else rows
+        rows.write.partitionBy(column).parquet(folder, compression=_COMPRESSION)
         written = {r[0] for r in self.spark.read.schema(rows.schema).parquet(folder).select(column).distinct().collect()}
         if not written <= set(dates):
             raise ValueError(f"{table}: rows outside the dates to be replaced")
@@ -134,8 +146,9 @@ def newly_landed(
     listed = landed.select(SOURCE_FILE, FILE_TIME).distinct()
     if before is not None:
         listed = listed.filter(F.col(FILE_TIME) < F.lit(before))
-    # Checkpointed, because the log of loaded files is appended to before the list is used for the last time.
-    files = listed.join(loaded_files, [SOURCE_FILE, FILE_TIME], "left_anti").checkpoint()
+    # Stored, because the log of loaded files is appended to before the list is used for the last time. Read back,
+    # its size is known: a short list is sent to the landed rows, which are then not shuffled to be joined with it.
+    files = stored(listed.join(loaded_files, [SOURCE_FILE, FILE_TIME], "left_anti"), "landed-files")
     first, last = files.agg(F.min(F.unix_micros(FILE_TIME)), F.max(F.unix_micros(FILE_TIME))).first()
     if first is None:
         return files, landed.limit(0)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from martlake.operators.orders import order_facts
 from martlake.operators.stats import DAILY_COLUMNS, daily_customer_stats_of
 from martlake.plans import customer_reports
 from martlake.plans.incremental_stats import read_statistics, update_statistics
-from martlake.plans.partition_store import PartitionStore
+from martlake.plans.partition_store import PartitionStore, newly_landed
 from martlake.plans.tables import Landing
+from martlake.session import shared_dir
 from tests.conftest import data_dir
 
 
@@ -113,3 +117,34 @@ def test_files_in_any_order_and_a_stopped_run_give_the_same(spark, tmp_path, mon
     assert sorted(read_statistics(store).select(columns).collect()) == sorted(expected.select(columns).collect())
     landed = landing.raw("purchases").select("source_file").distinct()
     assert store.loaded_files().join(landed, "source_file").count() == landed.count()
+
+
+def test_each_order_and_line_is_written_once(spark, tmp_path):
+    def files_with_orders():
+        folders = (tmp_path, Path(shared_dir(spark).removeprefix("file:")))
+        files = {file for folder in folders for file in folder.rglob("*.parquet")}
+        return {file for file in files if "order_id" in pq.read_schema(file).names}
+
+    before = files_with_orders()
+    landing = Landing(spark, data_dir("sf0.001"))
+    update_statistics(landing, PartitionStore(spark, str(tmp_path / "statistics")))
+    written = sum(pq.read_metadata(file).num_rows for file in files_with_orders() - before)
+    assert written == landing.current_purchases().count() + landing.current_order_lines().count()
+
+
+def test_landed_rows_are_not_shuffled_to_find_the_new_ones(spark, tmp_path, capsys):
+    rows = spark.range(200_000).selectExpr(
+        "id", "concat('orders-', id % 3) source_file", "timestamp_seconds(id % 3) file_modified_at"
+    )
+    rows.write.parquet(str(tmp_path / "landed"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "20KB")  # far below the landed rows, above the list of their three files
+    try:
+        store = PartitionStore(spark, str(tmp_path / "store"))
+        _, new = newly_landed(spark.read.parquet(str(tmp_path / "landed")), store.loaded_files())
+        new.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert new.count() == 200_000
+    finally:
+        spark.conf.set(threshold, usual)
